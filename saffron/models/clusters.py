@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saffron.functions.text import char_bigrams
-from saffron.operators.features import hashed_counts
+from saffron.operators.features import with_hashed_counts
 
 DEFAULT_WIDTH = 1000
 
 
 def name_vectors(df: DataFrame, col: str = "name", width: int = DEFAULT_WIDTH, out: str = "features") -> DataFrame:
     """Add the bigram count vector of ``col`` (``width`` hash buckets); rows with a null name are dropped."""
-    return df.filter(F.col(col).isNotNull()).withColumn(
-        out, array_to_vector(hashed_counts(char_bigrams(F.col(col)), width))
-    )
+    counted = with_hashed_counts(df.filter(F.col(col).isNotNull()), char_bigrams(F.col(col)), width, "_dense")
+    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")
 
 
 def fit_name_clusters(vectors: DataFrame, k: int = 5, max_iter: int = 50, seed: int = 1,

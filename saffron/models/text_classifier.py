@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saffron.functions.text import jvm_split
-from saffron.operators.features import hashed_counts
+from saffron.operators.features import with_hashed_counts
 
 DEFAULT_WIDTH = 100
 
@@ -21,16 +21,17 @@ DEFAULT_WIDTH = 100
 def message_features(df: DataFrame, text: str = "text", width: int = DEFAULT_WIDTH,
                      out: str = "features") -> DataFrame:
     """Add the hashed token counts of ``text`` as an ML vector."""
-    return df.withColumn(out, array_to_vector(hashed_counts(jvm_split(F.col(text), " "), width)))
+    counted = with_hashed_counts(df, jvm_split(F.col(text), " "), width, "_dense")
+    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "text", label: str = "label",
-                        width: int = DEFAULT_WIDTH, reg: float = 0.01, max_iter: int = 500) -> LogisticRegressionModel:
+                        width: int = DEFAULT_WIDTH, reg: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
     """Fit the spam model on ``(text, label)`` rows."""
     train = message_features(labeled.select(text, label), text, width)
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
-        fitIntercept=False, standardization=False, maxIter=max_iter, tol=1e-12,
+        fitIntercept=False, standardization=False, maxIter=max_iter, tol=1e-9,
     )
     return lr.fit(train)
 

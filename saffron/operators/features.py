@@ -28,23 +28,27 @@ def collapse_one_hot(df: DataFrame, features: str = "features", keep: int = 10,
     return df.withColumn(features, F.concat(*parts))
 
 
-def hashed_counts(terms: Column, width: int) -> Column:
-    """A dense array of ``width`` doubles counting the terms in each hash bucket.
+def with_hashed_counts(df: DataFrame, terms: Column, width: int, out: str = "counts") -> DataFrame:
+    """Add ``out``: a dense array of ``width`` doubles counting the terms in each hash bucket.
 
-    Computed per row with array functions, so no shuffle is needed to build
-    the vectors.
+    Built per row with array and map functions, so no shuffle is needed.  The
+    steps are separate projections on purpose: the bucket list and the count
+    map are computed once per row, never once per output slot.
     """
-    buckets = F.transform(terms, lambda t: hash_bucket(t, width))
-    counts = F.map_from_entries(
-        F.transform(
-            F.array_distinct(buckets),
-            lambda b: F.struct(b.alias("k"), F.size(F.filter(buckets, lambda x: x == b)).alias("v")),
-        )
-    )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.coalesce(F.element_at(counts, i), F.lit(0)).cast("double"),
+    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(width - 1)), F.array_repeat(F.lit(0), width))
+    staged = df.withColumn("_buckets", F.transform(terms, lambda t: hash_bucket(t, width)))
+    staged = staged.withColumn(
+        "_counts",
+        F.map_from_entries(
+            F.transform(
+                F.array_distinct("_buckets"),
+                lambda b: F.struct(b.alias("k"), F.size(F.filter(F.col("_buckets"), lambda x: x == b)).alias("v")),
+            )
+        ),
     )
+    # zipping onto the all-zero map keeps its key order 0..width-1
+    dense = F.map_values(F.map_zip_with(zeros, F.col("_counts"), lambda k, zero, n: F.coalesce(n, zero).cast("double")))
+    return staged.withColumn(out, dense).drop("_buckets", "_counts")
 
 
 def nominal_label(col: str, n_classes: int) -> Column:
