@@ -117,7 +117,7 @@ def artists_by_user(spark: SparkSession, root: str) -> DataFrame:
     return out.select("user_id", "artists", F.col("n_artists").cast("int"))
 
 
-def approx_listeners_per_artist(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_listeners_per_artist(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct listeners per canonical artist (HyperLogLog++, relative error ``rsd``)."""
     return stats.approx_distinct_per_key(canonical_plays(spark, root), "artist_id", "user_id", "listeners", rsd)
 
