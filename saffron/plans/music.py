@@ -138,21 +138,30 @@ def sampled_predicate_share(spark: SparkSession, root: str, condition: Column |
 
 # ---------------------------------------------------------------- popularity and pair ranking
 
+def _pair_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Summed plays per played (user, artist) pair, with the artist's total over all users.
+
+    One scan and one pair-level aggregation; artist totals are sums of the
+    pair sums, so the play log is not read again.
+    """
+    plays = canonical_plays(spark, root)
+    sums = plays.groupBy("user_id", "artist_id").agg(F.sum(F.col("play_count").cast("long")).alias("_sum"))
+    totals = sums.groupBy("artist_id").agg(F.sum("_sum").alias("_total"))
+    return sums.join(totals, "artist_id")
+
+
 def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct played (user, artist) pair scored by the artist's total plays over all users."""
-    plays = canonical_plays(spark, root)
-    totals = relational.item_totals(plays)
-    pairs = plays.select("user_id", "artist_id").distinct()
-    return pairs.join(totals, "artist_id", "left").select(
-        "user_id", "artist_id", F.coalesce(F.col("total_plays").cast("double"), F.lit(0.0)).alias("score")
+    return _pair_sums(spark, root).select(
+        "user_id", "artist_id", F.col("_total").cast("double").alias("score")
     )
 
 
 def _labelled_pairs(spark: SparkSession, root: str) -> DataFrame:
-    plays = canonical_plays(spark, root)
-    sums = plays.groupBy("user_id", "artist_id").agg(F.sum(F.col("play_count").cast("long")).alias("_sum"))
-    scores = popularity_scores(spark, root)
-    return sums.join(scores, ["user_id", "artist_id"]).withColumn("_positive", F.col("_sum") >= POSITIVE_PLAYS)
+    return _pair_sums(spark, root).select(
+        "user_id", "artist_id", F.col("_total").cast("double").alias("score"),
+        (F.col("_sum") >= POSITIVE_PLAYS).alias("_positive"),
+    )
 
 
 def ranked_pair_counts(spark: SparkSession, root: str) -> DataFrame:
