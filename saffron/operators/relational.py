@@ -137,3 +137,18 @@ def union_examples(parts: Sequence[DataFrame], labels: Sequence[float] | None =
     for p in tagged[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run a SQL query over it.
+
+    The query is planned by Catalyst like any DataFrame chain, so filters and
+    column selections still reach the scan.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
+def search_names(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose ``col`` matches a case-sensitive SQL ``LIKE`` pattern; nulls never match."""
+    return df.filter(F.col(col).like(pattern))
