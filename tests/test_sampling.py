@@ -57,3 +57,49 @@ def test_negatives_are_repeatable_and_roughly_uniform(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     counts = [sum(1 for r in a if r["artist_id"] == i) for i in range(1, 10)]
     assert all(abs(c - 3000 / 9) < 80 for c in counts)
+
+
+def _xxhash64(parts, seed=42):
+    """Spark's xxhash64 over typed values, chained through the seed, as a signed long."""
+    import struct
+
+    import xxhash
+
+    h = seed
+    for kind, value in parts:
+        h = xxhash.xxh64_intdigest(struct.pack("<q" if kind == "long" else "<i", value), seed=h)
+    return h - (1 << 64) if h >= (1 << 63) else h
+
+
+def test_split_equals_brute_force(spark):
+    df = spark.range(3000).withColumnRenamed("id", "line_no")
+    got = {r[0]: r[1] for r in sampling.split_dataset(df, (0.8, 0.1, 0.1), ("a", "b", "c"), seed=9).collect()}
+    for line_no in range(3000):
+        h = _xxhash64([("long", 9), ("long", line_no)]) & ((1 << 64) - 1)
+        u = (h >> 11) / float(1 << 53)
+        want = "a" if u < 0.8 else "b" if u < 0.9 else "c"
+        assert got[line_no] == want
+
+
+def test_negatives_equal_the_one_at_a_time_loop(spark):
+    import random
+
+    rnd = random.Random(5)
+    items = sorted(rnd.sample(range(1, 500), 30))
+    held = {}
+    for user in range(1, 60):
+        k = rnd.choice([1, 2, 5, 15, 25, 29, 30])
+        held[user] = set(rnd.sample(items, k))
+    rows = [(u, a) for u, s in held.items() for a in s]
+    got = sorted(map(tuple, _negatives(spark, rows, items, seed=17)))
+    want = []
+    n = len(items)
+    for user, positives in held.items():
+        accepted, draw = 0, 0
+        while draw < n and accepted < len(positives):
+            idx = _xxhash64([("long", 17), ("int", user), ("long", draw)]) % n
+            if items[idx] not in positives:
+                want.append((user, items[idx]))
+                accepted += 1
+            draw += 1
+    assert got == sorted(want)
