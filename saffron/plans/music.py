@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saffron.models import recommend as rec
+from saffron.models.tuning import run_trials
 from saffron.operators import ranking, relational, sampling, stats
 from saffron.session import fresh_output
 from saffron.sources import plays as src
@@ -318,13 +319,16 @@ def recommendation_lines(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 # ---------------------------------------------------------------- evaluation
 
-def _als_trials(train: DataFrame, positives: DataFrame, negatives: DataFrame, grid, max_iter: int, seed: int):
-    results = []
-    for trial, (rank, reg, alpha) in enumerate(grid):
+def _als_trials(train: DataFrame, positives: DataFrame, negatives: DataFrame, grid, max_iter: int, seed: int,
+                parallelism: int = 2):
+    def one(trial: int, params) -> tuple:
+        rank, reg, alpha = params
         model = rec.fit_implicit_als(train, rank=rank, max_iter=max_iter, reg=reg, alpha=alpha, seed=seed)
         auc = ranking.scored_auc(positives, negatives, lambda pairs: rec.score_pairs(model, pairs)).first()
-        results.append((trial, int(rank), float(reg), float(alpha), float(auc["auc"]) if auc["auc"] is not None else None))
-    return results
+        value = float(auc["auc"]) if auc["auc"] is not None else None
+        return (trial, int(rank), float(reg), float(alpha), value)
+
+    return run_trials(one, list(grid), parallelism)
 
 
 def tune_als(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, grid=None, max_iter: int = 10) -> DataFrame:
