@@ -26,8 +26,14 @@ def message_features(df: DataFrame, text: str = "text", width: int = DEFAULT_WID
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "text", label: str = "label",
-                        width: int = DEFAULT_WIDTH, reg: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
-    """Fit the spam model on ``(text, label)`` rows."""
+                        width: int = DEFAULT_WIDTH, reg: float = 0.01, max_iter: int = 2000) -> LogisticRegressionModel:
+    """Fit the spam model on ``(text, label)`` rows.
+
+    Raw counts of long, repetitive messages make the problem badly
+    conditioned: L-BFGS needs several hundred iterations to reach the
+    minimum, so it runs to a tight tolerance rather than a small fixed
+    number of steps.
+    """
     train = message_features(labeled.select(text, label), text, width)
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,

@@ -29,6 +29,8 @@ FIRST_TREE = ("gini", 4, 100)
 PLAIN_REFIT = ("entropy", 20, 300)
 CATEGORICAL_REFIT = ("entropy", 30, 300)
 FOREST = {"trees": 20, "impurity": "entropy", "depth": 30, "bins": 300}
+FIRST_TREE_SCHEMA = ("label double, n_actual bigint, n_predicted bigint, n_correct bigint, precision double, "
+                     "recall double, accuracy double")
 # The hand-written plot the forest is asked about: ten measurements, wilderness, soil.
 ADHOC_PLOT = [2709.0, 125.0, 28.0, 67.0, 23.0, 3224.0, 253.0, 207.0, 61.0, 6094.0, 0.0, 29.0]
 
@@ -124,13 +126,16 @@ def _release(parts: dict[str, DataFrame]) -> None:
 def first_tree_report(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A gini tree of depth 4 with 100 bins, scored on validation: per-class counts, precision, recall, accuracy."""
     parts = _plain_parts(spark, root, seed)
-    model = trees.fit_tree(parts["train"], *FIRST_TREE, seed=seed)
-    scored = model.transform(parts["validation"]).select("label", "prediction")
-    per_class = metrics.class_precision_recall(scored, CLASSES)
-    acc = trees.score_accuracy(scored)
-    return per_class.select(
-        "label", "n_actual", "n_predicted", "n_correct", "precision", "recall", F.lit(acc).alias("accuracy")
-    )
+    try:
+        model = trees.fit_tree(parts["train"], *FIRST_TREE, seed=seed)
+        scored = model.transform(parts["validation"]).select("label", "prediction")
+        acc = trees.score_accuracy(scored)
+        per_class = metrics.class_precision_recall(scored, CLASSES).select(
+            "label", "n_actual", "n_predicted", "n_correct", "precision", "recall", F.lit(acc).alias("accuracy")
+        ).collect()
+    finally:
+        _release(parts)
+    return spark.createDataFrame(per_class, FIRST_TREE_SCHEMA)
 
 
 def tune_tree(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, grid=None) -> DataFrame:

@@ -128,3 +128,34 @@ def test_kmeans_needs_two_distinct_names(spark):
         clusters.fit_name_clusters(clusters.name_vectors(df), k=5)
     two = spark.createDataFrame([(0, "aa"), (1, "bb")], "line_no bigint, name string")
     assert clusters.fit_name_clusters(clusters.name_vectors(two), k=5).getK() == 2
+
+
+def test_text_classifier_reaches_the_minimum_loss(spark):
+    # made-up messages; a few long repetitive ones make the problem badly conditioned
+    rng = np.random.default_rng(4)
+    words = ["cheap", "money", "meeting", "notes", "win", "prize", "lunch", "report", "Hi", "now"]
+    rows = []
+    for i in range(300):
+        n = int(rng.integers(1, 12)) if i % 25 else 400
+        msg = " ".join(rng.choice(words, n))
+        label = 1.0 if ("cheap" in msg or "win" in msg) and rng.random() < 0.8 else 0.0
+        rows.append((msg, label))
+    labeled = spark.createDataFrame(rows, "text string, label double")
+    model = text_classifier.fit_text_classifier(labeled)
+    feats = text_classifier.message_features(labeled).select("features", "label").collect()
+    x = np.array([r["features"].toArray() for r in feats])
+    y = np.array([r["label"] for r in feats])
+    lam = 0.01
+
+    def loss(w):
+        m = x @ w
+        return float(np.mean(np.logaddexp(0.0, m) - y * m) + 0.5 * lam * w @ w)
+
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-(x @ w)))
+        grad = x.T @ (p - y) / len(y) + lam * w
+        hess = (x.T * (p * (1 - p))) @ x / len(y) + lam * np.eye(x.shape[1])
+        w = w - np.linalg.solve(hess, grad)
+    best = loss(w)
+    assert loss(model.coefficients.toArray()) <= best * (1 + 1e-4)
