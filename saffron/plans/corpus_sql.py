@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus reports over ``corpus_lines``.
+"""Expected-result SQL (DuckDB dialect) for the corpus reports over ``corpus_lines``.
 
 Tokens follow the JVM split: drop trailing spaces, split on single spaces,
 an empty line is one empty token and a line of spaces has none.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact cover-type reports over ``cover_lines``."""
+"""Expected-result SQL (DuckDB dialect) for the exact cover-type reports over ``cover_lines``."""
 
 ROWS = r"""
 vals AS (

@@ -1,4 +1,4 @@
-"""A DuckDB expression for the JVM string hash bucket, shared by reference SQL.
+"""A DuckDB expression for the JVM string hash bucket, shared by the expected-result SQL.
 
 Folds ``h = 31 * h + unit`` over the UTF-16 code units of the text modulo
 2^32, reads the result as a signed 32-bit integer and takes it modulo the

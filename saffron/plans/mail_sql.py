@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact mail reports over ``mail_lines``."""
+"""Expected-result SQL (DuckDB dialect) for the exact mail reports over ``mail_lines``."""
 
 from saffron.plans.hash_sql import string_bucket_sql
 

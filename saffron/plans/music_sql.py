@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact music-listening reports.
+"""Expected-result SQL (DuckDB dialect) for the exact music-listening reports.
 
 Each constant states, over the raw tables ``play_lines``, ``artist_lines``
 and ``alias_lines``, what one report of :mod:`saffron.plans.music` returns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact recipe reports over ``recipe_lines``.
+"""Expected-result SQL (DuckDB dialect) for the exact recipe reports over ``recipe_lines``.
 
 A line is blank when it holds only code points 32 and below, parsed when it
 is one valid JSON object, and quarantined otherwise.

@@ -13,6 +13,7 @@ def test_sql_over_view_and_search(spark):
 
 
 def test_json_records_keep_bad_lines_aside(spark, scratch):
+    # made-up JSON lines, the second deliberately broken
     path = f"{scratch}/recipes.json"
     with open(path, "w") as fh:
         fh.write('{"_id": {"$oid": "a"}, "name": "x", "ts": {"$date": 5}}\n{bad\n')

@@ -18,6 +18,7 @@ def test_play_lines_parse_with_trailing_space(spark):
     assert [tuple(r)[1:] for r in out] == [(1, 20, 3), (1, 20, 3), (4, -5, 0)]
 
 
+# deliberately damaged play lines, made up for the test
 @pytest.mark.parametrize("bad", ["1 20", "1 20 3 4", "1  20 3", "1 20 3.5", "1 2147483648 3", " 1 2 3", "1\t2 3"])
 def test_malformed_play_line_fails_the_job(spark, bad):
     with pytest.raises(FAILS):
@@ -25,11 +26,13 @@ def test_malformed_play_line_fails_the_job(spark, bad):
 
 
 def test_malformed_play_line_fails_even_when_columns_are_pruned(spark):
+    # "oops" is a made-up damaged line
     with pytest.raises(FAILS):
         plays.parse_plays(lines(spark, ["1 2 3", "oops"])).select("user_id").count()
 
 
 def test_artist_names_are_lenient(spark):
+    # made-up name lines, most of them deliberately dirty
     raw = ["7\t Blue Owls ", "8\tA\tB", "9\t", "10", "x\tA", " 12\tA", "2147483648\tA", "", "-3\t\tpadded\t ",
            "5\tÉcole 🎵"]
     out = {r["line_no"]: (r["artist_id"], r["name"]) for r in plays.parse_artist_names(lines(spark, raw)).collect()}
@@ -42,6 +45,7 @@ def test_aliases_skip_empty_first_field_and_keep_last_line(spark):
     assert out == {1: 5, 3: 4}
 
 
+# deliberately damaged alias lines, made up for the test
 @pytest.mark.parametrize("bad", ["1", "1\t", "x\t2", "1\tx", " 1\t2"])
 def test_damaged_alias_line_fails(spark, bad):
     with pytest.raises(FAILS):
@@ -54,6 +58,7 @@ def test_cover_row_parses_label_minus_one(spark):
     assert out["label"] == 6.0 and out["features"][:2] == [1.5, 2.0] and len(out["features"]) == 54
 
 
+# deliberately damaged cover lines, made up for the test
 @pytest.mark.parametrize("bad", ["1,2,7", ",".join(["a"] + ["0"] * 54)])
 def test_short_or_non_numeric_cover_row_fails(spark, bad):
     with pytest.raises(FAILS):
@@ -61,6 +66,7 @@ def test_short_or_non_numeric_cover_row_fails(spark, bad):
 
 
 def test_recipe_lines_are_parsed_quarantined_or_blank(spark):
+    # made-up recipe lines: one good, one truncated, blanks, a non-object and trailing junk
     good = '{"_id": {"$oid": "a1"}, "name": "x", "ts": {"$date": 1000}, "recipeYield": null, "extra": 1}'
     raw = [good, '{"name": "trunc', "", "   ", "[1, 2]", '{"name": "a"} tail']
     out = {r["line_no"]: r["outcome"] for r in recipes.classify_recipe_lines(lines(spark, raw)).collect()}
