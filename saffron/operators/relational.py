@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saffron.session import checkpoint_root
+from saffron.session import materialize
 
 
 def canonicalize_ids(interactions: DataFrame, aliases: DataFrame, item: str = "artist_id") -> DataFrame:
@@ -106,7 +106,6 @@ def with_global_index(df: DataFrame, order_by: Sequence[str | Column], index: st
     holds more than one range.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select(
@@ -117,7 +116,7 @@ def with_global_index(df: DataFrame, order_by: Sequence[str | Column], index: st
     # Written once to the shared checkpoint folder: the partition tags are then
     # fixed facts, identical for the size count and the join below, whatever
     # tasks are retried later.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "global_index")
     tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

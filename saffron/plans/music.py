@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from saffron.models import recommend as rec
 from saffron.models.tuning import run_trials
 from saffron.operators import ranking, relational, sampling, stats
-from saffron.session import fresh_output
+from saffron.session import fresh_output, materialize
 from saffron.sources import plays as src
 from saffron.sources.sinks import read_written, write_table
 from saffron.sources.tables import read_table
@@ -187,27 +187,53 @@ def split_plays(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Dat
     return sampling.split_dataset(canonical_plays(spark, root), HOLDOUT_WEIGHTS, HOLDOUT, seed)
 
 
-def _evaluation_inputs(spark: SparkSession, root: str, seed: int):
+def _evaluation_pairs(spark: SparkSession, root: str, seed: int) -> DataFrame:
+    """Per played (user, artist) pair: training plays and held-out rows, from one scan of the log.
+
+    The pair table is written to the shared checkpoint folder: training totals,
+    held-out positives and the catalogue all derive from it, across several
+    jobs, without parsing the raw log again.
+    """
     split = split_plays(spark, root, seed)
-    train = split.filter(F.col("split") == "train").drop("split")
-    positives = split.filter(F.col("split") == "holdout").select("user_id", "artist_id").distinct()
-    catalogue = split.select("artist_id").distinct()
+    is_train = F.col("split") == "train"
+    pairs = split.groupBy("user_id", "artist_id").agg(
+        F.sum(F.when(is_train, F.col("play_count").cast("long")).otherwise(F.lit(0))).alias("_train_plays"),
+        F.count_if(~is_train).alias("_held_rows"),
+    )
+    return materialize(pairs, "evaluation_pairs")
+
+
+def _evaluation_inputs(spark: SparkSession, root: str, seed: int):
+    """Positives (distinct held-out pairs), sampled negatives and the popularity scorer of one split."""
+    pairs = _evaluation_pairs(spark, root, seed)
+    positives = pairs.filter(F.col("_held_rows") > 0).select("user_id", "artist_id")
+    catalogue = pairs.select("artist_id").distinct()
     negatives = sampling.sample_negatives(positives, catalogue, seed)
-    return train, positives, negatives
+    totals = pairs.groupBy("artist_id").agg(F.sum("_train_plays").cast("double").alias("_total"))
+
+    def popularity(scored: DataFrame) -> DataFrame:
+        return scored.join(totals, "artist_id", "left").withColumn(
+            "score", F.coalesce(F.col("_total"), F.lit(0.0))
+        ).drop("_total")
+
+    return positives, negatives, popularity
+
+
+def _training_rows(spark: SparkSession, root: str, seed: int) -> DataFrame:
+    split = split_plays(spark, root, seed)
+    return split.filter(F.col("split") == "train").drop("split")
 
 
 def sample_negatives(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each holdout user, about as many sampled non-held-out catalogue artists as held-out ones."""
-    split = split_plays(spark, root, seed)
-    positives = split.filter(F.col("split") == "holdout").select("user_id", "artist_id").distinct()
-    catalogue = split.select("artist_id").distinct()
-    return sampling.sample_negatives(positives, catalogue, seed)
+    _, negatives, _ = _evaluation_inputs(spark, root, seed)
+    return negatives
 
 
 def popularity_auc(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mean per-user AUC of the most-listened baseline on a 90/10 split with sampled negatives."""
-    train, positives, negatives = _evaluation_inputs(spark, root, seed)
-    return ranking.scored_auc(positives, negatives, ranking.popularity_scorer(train))
+    positives, negatives, popularity = _evaluation_inputs(spark, root, seed)
+    return ranking.scored_auc(positives, negatives, popularity)
 
 
 # ---------------------------------------------------------------- factor models
@@ -296,16 +322,22 @@ def recommendation_lines(spark: SparkSession, root: str, k: int = 5) -> DataFram
     """``'user -> a, b, c'`` lines from popularity recommendations of unplayed artists.
 
     For each user the ``k`` artists with the most total plays that the user
-    has not played, ties by smaller id.  Artists get one global rank (computed
-    by range partitions, never in one task); a user who played ``c`` artists
-    needs only ranks below ``c + k``, so candidates grow with the play pairs,
-    not with users × catalogue.
+    has not played, ties by smaller id.  The play log is read once into a
+    pair table written to the shared checkpoint folder.  Artists get one global rank (computed by range
+    partitions, never in one task); a user who played ``c`` artists needs only
+    ranks below ``c + k``, so candidates grow with the play pairs, not with
+    users × catalogue.
     """
-    plays = canonical_plays(spark, root)
-    totals = relational.item_totals(plays)
+    pairs = materialize(
+        canonical_plays(spark, root).groupBy("user_id", "artist_id").agg(
+            F.sum(F.col("play_count").cast("long")).alias("_sum")
+        ),
+        "play_pairs",
+    )
+    totals = pairs.groupBy("artist_id").agg(F.sum("_sum").alias("total_plays"))
     ranked = relational.with_global_index(totals, [F.col("total_plays").desc(), F.col("artist_id")], "grank")
     n_items = ranked.count()
-    played = plays.select("user_id", "artist_id").distinct().join(ranked.select("artist_id", "grank"), "artist_id")
+    played = pairs.select("user_id", "artist_id").join(ranked.select("artist_id", "grank"), "artist_id")
     per_user = played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c"))
     candidates = per_user.select(
         "user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("_c") + (k - 1), F.lit(n_items - 1)))).alias("grank")
@@ -334,8 +366,8 @@ def _als_trials(train: DataFrame, positives: DataFrame, negatives: DataFrame, gr
 def tune_als(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, grid=None, max_iter: int = 10) -> DataFrame:
     """Mean per-user AUC of implicit models over a grid, on one split and one negative sample, best first."""
     grid = grid or ALS_GRID
-    train, positives, negatives = _evaluation_inputs(spark, root, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    positives, negatives, _ = _evaluation_inputs(spark, root, seed)
+    train = _training_rows(spark, root, seed).persist(StorageLevel.MEMORY_AND_DISK)
     positives = positives.persist(StorageLevel.MEMORY_AND_DISK)
     negatives = negatives.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -353,12 +385,12 @@ def recommender_evaluation(spark: SparkSession, root: str, seed: int = DEFAULT_S
                            max_iter: int = 10) -> DataFrame:
     """Popularity baseline and the ALS grid on one shared split and negative sample, ranked by AUC."""
     grid = grid or ALS_GRID
-    train, positives, negatives = _evaluation_inputs(spark, root, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    positives, negatives, popularity = _evaluation_inputs(spark, root, seed)
+    train = _training_rows(spark, root, seed).persist(StorageLevel.MEMORY_AND_DISK)
     positives = positives.persist(StorageLevel.MEMORY_AND_DISK)
     negatives = negatives.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        base = ranking.scored_auc(positives, negatives, ranking.popularity_scorer(train)).first()
+        base = ranking.scored_auc(positives, negatives, popularity).first()
         rows = [(0, "popularity", None, None, None, float(base["auc"]) if base["auc"] is not None else None)]
         for trial, rank, reg, alpha, auc in _als_trials(train, positives, negatives, grid, max_iter, seed):
             rows.append((trial + 1, "als", rank, reg, alpha, auc))

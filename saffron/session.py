@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,3 +73,15 @@ def fresh_output(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of an input table ``name`` stored as Parquet under ``root``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but stores columnar files: later
+    jobs read only the columns they use, and a lost executor re-reads the
+    files instead of recomputing upstream stages.
+    """
+    path = fresh_output(df.sparkSession, f"materialized/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
