@@ -9,7 +9,7 @@ the input of every model and aggregate.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saffron.models import recommend as rec
@@ -56,19 +56,18 @@ def ingest_play_data(spark: SparkSession, root: str, out: str | None = None) ->
     The play log is checked in one scan before anything is written, so a
     malformed line fails the job with no table written.  Each table replaces
     the earlier run's, so reruns never duplicate rows.  Returns
-    ``(table_name, row_count)`` of the written tables.
+    ``(table_name, row_count)`` of the written tables; the counts are
+    observed while each table is written, not read back.
     """
     out = out or fresh_output(spark, "play_data")
-    lines = read_table(spark, root, "play_lines")
-    src.parse_plays(lines).agg(F.count(F.lit(1)).alias("n")).collect()
-    plays_path = write_table(canonical_plays(spark, root), f"{out}/plays")
-    names_path = write_table(artist_names(spark, root), f"{out}/artist_names")
-    aliases_path = write_table(alias_table(spark, root), f"{out}/aliases")
-    counts = [
-        read_written(spark, p).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for t, p in (("plays", plays_path), ("artist_names", names_path), ("aliases", aliases_path))
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    src.parse_plays(read_table(spark, root, "play_lines")).agg(F.count(F.lit(1))).collect()
+    counts = []
+    for name, df in (("plays", canonical_plays(spark, root)), ("artist_names", artist_names(spark, root)),
+                     ("aliases", alias_table(spark, root))):
+        seen = Observation(f"{name}_rows")
+        write_table(df.observe(seen, F.count(F.lit(1)).alias("n")), f"{out}/{name}")
+        counts.append((name, int(seen.get["n"])))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # ---------------------------------------------------------------- profiles and lookups
