@@ -9,6 +9,7 @@ not pin one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,3 +152,44 @@ def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
 def search_names(df: DataFrame, col: str, pattern: str) -> DataFrame:
     """Rows whose ``col`` matches a case-sensitive SQL ``LIKE`` pattern; nulls never match."""
     return df.filter(F.col(col).like(pattern))
+
+
+def follow_chains(edges: DataFrame, src: str = "alias_id", dst: str = "canonical_id") -> DataFrame:
+    """Follow ``src -> dst`` pointers to the end of each chain.
+
+    Returns ``(src, dst, final_id, hops, cyclic)``: the first id reached that
+    is not itself a source, the number of hops to it, and ``cyclic`` (with
+    null final id and hops) for chains that run into a loop.
+
+    Pointer jumping: each round every unfinished row looks up the row of the
+    id it points at and jumps to that row's target, adding its hops, so the
+    hops followed double per round and a chain of length L finishes in about
+    log2(L) rounds — each one equi-join of the pointer table with itself,
+    written to the shared checkpoint folder to keep lineage short.  Rows
+    still unfinished once the hops could exceed the number of sources are
+    loops.
+    """
+    n = edges.count()
+    state = edges.select(
+        F.col(src).alias("_x"), F.col(dst).alias("_p"), F.lit(1).cast("long").alias("_h"), F.lit(False).alias("_done")
+    )
+    rounds = max(1, math.ceil(math.log2(n + 1)) + 2)
+    for _ in range(rounds):
+        active = state.filter(~F.col("_done"))
+        look = state.select(F.col("_x").alias("_y"), F.col("_p").alias("_p2"), F.col("_h").alias("_h2"))
+        stepped = active.join(look, active["_p"] == look["_y"], "left").select(
+            "_x",
+            F.when(F.col("_y").isNull(), F.col("_p")).otherwise(F.col("_p2")).alias("_p"),
+            F.when(F.col("_y").isNull(), F.col("_h")).otherwise(F.col("_h") + F.col("_h2")).alias("_h"),
+            F.col("_y").isNull().alias("_done"),
+        )
+        state = materialize(state.filter(F.col("_done")).unionByName(stepped), "pointer_chains")
+        if state.filter(~F.col("_done")).limit(1).count() == 0:
+            break
+    return edges.join(state, edges[src] == state["_x"]).select(
+        src,
+        dst,
+        F.when(F.col("_done"), F.col("_p")).alias("final_id"),
+        F.when(F.col("_done"), F.col("_h")).alias("hops"),
+        (~F.col("_done")).alias("cyclic"),
+    )

@@ -77,6 +77,30 @@ def play_id_profile(spark: SparkSession, root: str) -> DataFrame:
     return stats.column_stats(parsed_plays(spark, root), ["user_id", "artist_id"])
 
 
+def artist_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Artist ids named on more than one line: ``(artist_id, n_lines, names)`` with the names sorted.
+
+    A catalogue clean-up list: every name row of such an id is a candidate
+    join partner, so these ids multiply rows in named reports.
+    """
+    names = artist_names(spark, root)
+    grouped = names.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list("name")).alias("names")
+    )
+    return grouped.filter(F.col("n_lines") > 1)
+
+
+def alias_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Every alias followed to the end of its chain: ``(alias_id, canonical_id, final_id, hops, cyclic)``.
+
+    Canonical plays replace an alias one hop only; aliases with ``hops`` above
+    one show how many ids that rule leaves pointing at another alias.
+    """
+    return relational.follow_chains(alias_table(spark, root)).select(
+        "alias_id", "canonical_id", "final_id", F.col("hops").cast("int"), "cyclic"
+    )
+
+
 def alias_name_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every alias with the names of its alias id and canonical id (null when missing)."""
     return relational.alias_names(alias_table(spark, root), artist_names(spark, root))

@@ -142,3 +142,22 @@ TEN_PLAY_SHARE_SQL = _with(PLAYS) + r"""
 SELECT CAST(count(*) FILTER (WHERE play_count >= 10) AS BIGINT) AS hits, CAST(count(*) AS BIGINT) AS n,
        CAST(count(*) FILTER (WHERE play_count >= 10) AS DOUBLE) / nullif(count(*), 0) AS estimate
 FROM plays"""
+
+ARTIST_NAME_CONFLICTS_SQL = _with(NAMES) + r"""
+SELECT artist_id, CAST(count(*) AS BIGINT) AS n_lines, list_sort(list(name)) AS names
+FROM names GROUP BY artist_id HAVING count(*) > 1"""
+
+ALIAS_CHAINS_SQL = "WITH RECURSIVE " + ALIASES.strip() + r""",
+walk(alias_id, cur, hops) AS (
+  SELECT alias_id, canonical_id, 1 FROM aliases
+  UNION ALL
+  SELECT w.alias_id, a.canonical_id, w.hops + 1
+  FROM walk w JOIN aliases a ON w.cur = a.alias_id
+  WHERE w.hops <= (SELECT count(*) FROM aliases)
+),
+ends AS (SELECT alias_id, arg_max(cur, hops) AS cur, max(hops) AS hops FROM walk GROUP BY alias_id)
+SELECT a.alias_id, a.canonical_id,
+       CASE WHEN e.cur IN (SELECT alias_id FROM aliases) THEN NULL ELSE e.cur END AS final_id,
+       CASE WHEN e.cur IN (SELECT alias_id FROM aliases) THEN NULL ELSE CAST(e.hops AS INTEGER) END AS hops,
+       e.cur IN (SELECT alias_id FROM aliases) AS cyclic
+FROM aliases a JOIN ends e USING (alias_id)"""

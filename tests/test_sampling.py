@@ -103,3 +103,18 @@ def test_negatives_equal_the_one_at_a_time_loop(spark):
                 accepted += 1
             draw += 1
     assert got == sorted(want)
+
+
+def test_follow_chains_matches_walking_one_hop_at_a_time(spark):
+    # made-up alias pointers: a long chain, short chains, a loop and a tail running into a loop
+    edges = {i: i + 1 for i in range(1, 40)}
+    edges.update({100: 7, 101: 200, 300: 301, 301: 302, 302: 300, 400: 300})
+    df = spark.createDataFrame(list(edges.items()), "alias_id int, canonical_id int")
+    got = {r["alias_id"]: (r["final_id"], r["hops"], r["cyclic"]) for r in relational.follow_chains(df).collect()}
+    for start in edges:
+        seen, at, hops = set(), edges[start], 1
+        while at in edges and at not in seen and hops <= len(edges):
+            seen.add(at)
+            at, hops = edges[at], hops + 1
+        want = (None, None, True) if at in edges else (at, hops, False)
+        assert got[start] == want, start
