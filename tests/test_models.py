@@ -159,3 +159,30 @@ def test_text_classifier_reaches_the_minimum_loss(spark):
         w = w - np.linalg.solve(hess, grad)
     best = loss(w)
     assert loss(model.coefficients.toArray()) <= best * (1 + 1e-4)
+
+
+def test_als_beats_popularity_on_planted_tastes(spark):
+    from saffron.operators import ranking, sampling
+
+    # made-up plays: users 0..59 favour items 0..29, users 60..119 items 30..59, with a few
+    # cross plays and a globally popular item 59 so popularity has something to rank by
+    rng = np.random.default_rng(8)
+    rows, line = [], 0
+    for u in range(120):
+        own = range(0, 30) if u < 60 else range(30, 60)
+        for i in rng.choice(list(own), 12, replace=False):
+            rows.append((line, u, int(i), int(rng.integers(1, 20))))
+            line += 1
+        rows.append((line, u, 59, 3))
+        line += 1
+    plays = spark.createDataFrame(rows, "line_no long, user_id int, artist_id int, play_count int")
+    split = sampling.split_dataset(plays, (0.8, 0.2), ("train", "holdout"), seed=4)
+    train = split.filter("split = 'train'")
+    positives = split.filter("split = 'holdout'").select("user_id", "artist_id").distinct()
+    negatives = sampling.sample_negatives(positives, plays.select("artist_id").distinct(), seed=4)
+    model = recommend.fit_implicit_als(train, rank=4, max_iter=10, reg=0.1, alpha=1.0, seed=2)
+    als_auc = ranking.scored_auc(positives, negatives, lambda p: recommend.score_pairs(model, p)).first()["auc"]
+    pop_auc = ranking.scored_auc(positives, negatives, ranking.popularity_scorer(train)).first()["auc"]
+    # about half the negatives come from the user's own group, so a model of the two
+    # groups tops out near 0.75 while popularity stays near chance
+    assert als_auc > pop_auc + 0.1
