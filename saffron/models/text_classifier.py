@@ -8,7 +8,7 @@ with no intercept and no feature scaling, by L-BFGS.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +51,19 @@ def weights_table(model: LogisticRegressionModel) -> DataFrame:
 
 def classify(model: LogisticRegressionModel, df: DataFrame, text: str = "text",
              width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``probability`` (logistic of the margin) and ``prediction`` (1.0 when the margin is above 0)."""
-    featured = message_features(df, text, width)
-    scored = model.transform(featured)
-    return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop(
-        "features", "rawPrediction"
+    """Add ``probability`` (logistic of the margin) and ``prediction`` (1.0 when the margin is above 0).
+
+    The margin is the dot product of the model's weights with the hashed
+    counts, computed as an array expression with the weights as a literal
+    (a model-sized constant), so scoring ships no model object to the tasks.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    counted = with_hashed_counts(df, jvm_split(F.col(text), " "), width, "_dense")
+    products = F.zip_with(F.col("_dense"), weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(float(model.intercept)), lambda acc, v: acc + v)
+    scored = counted.withColumn("_margin", margin)
+    return scored.select(
+        *df.columns,
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_margin")))).alias("probability"),
+        F.when(F.col("_margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )

@@ -186,3 +186,16 @@ def test_als_beats_popularity_on_planted_tastes(spark):
     # about half the negatives come from the user's own group, so a model of the two
     # groups tops out near 0.75 while popularity stays near chance
     assert als_auc > pop_auc + 0.1
+
+
+def test_classify_works_after_an_observation_in_the_session(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    # made-up messages
+    labeled = spark.createDataFrame([("free money", 1.0), ("team lunch", 0.0)] * 5, "text string, label double")
+    model = text_classifier.fit_text_classifier(labeled)
+    out = text_classifier.classify(model, labeled).collect()
+    assert [r["prediction"] for r in out] == [r["label"] for r in out]
