@@ -25,12 +25,14 @@ def fit_name_clusters(vectors: DataFrame, k: int = 5, max_iter: int = 50, seed:
 
     Fewer than two distinct vectors is an error; with fewer distinct vectors
     than ``k``, ``k`` drops to that number.  Only up to ``k`` distinct vectors
-    are ever counted.
+    are ever counted.  Iteration stops only when no centre moves (or at
+    ``max_iter``), so a converged centre is exactly the mean of its vectors.
     """
     distinct = vectors.select(vector_to_array(features).alias("_v")).distinct().limit(k).count()
     if distinct < 2:
         raise ValueError(f"k-means needs at least two distinct vectors, found {distinct}")
-    km = KMeans(k=min(k, distinct), maxIter=max_iter, seed=seed, featuresCol=features, predictionCol="cluster")
+    km = KMeans(k=min(k, distinct), maxIter=max_iter, tol=0.0, seed=seed, featuresCol=features,
+                predictionCol="cluster")
     return km.fit(vectors)
 
 

@@ -199,3 +199,16 @@ def test_classify_works_after_an_observation_in_the_session(spark):
     model = text_classifier.fit_text_classifier(labeled)
     out = text_classifier.classify(model, labeled).collect()
     assert [r["prediction"] for r in out] == [r["label"] for r in out]
+
+
+def test_converged_centres_are_member_means(spark, small_root):
+    from saffron.plans import recipes as recipe_jobs
+
+    matches = recipe_jobs.search_recipe_names(spark, small_root)
+    vecs = clusters.name_vectors(matches)
+    model = clusters.fit_name_clusters(vecs, k=5, max_iter=50, seed=1)
+    assert model.summary.numIter < 50
+    rows = clusters.assign_clusters(model, vecs).collect()
+    for c, centre in enumerate(model.clusterCenters()):
+        members = [r["features"].toArray() for r in rows if r["cluster"] == c]
+        assert members and np.allclose(np.mean(members, axis=0), centre, atol=1e-9)
