@@ -141,9 +141,17 @@ def artists_by_user(spark: SparkSession, root: str) -> DataFrame:
     return out.select("user_id", "artists", F.col("n_artists").cast("int"))
 
 
-def approx_listeners_per_artist(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct listeners per canonical artist (HyperLogLog++, relative error ``rsd``)."""
-    return stats.approx_distinct_per_key(canonical_plays(spark, root), "artist_id", "user_id", "listeners", rsd)
+def approx_listeners_per_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listeners per canonical artist (well within any approximation bound: it is exact).
+
+    Counted by a two-level aggregation — (artist, user) pairs deduplicated
+    map-side and shuffled by pair, then one partial count per artist and
+    partition — so the shuffle is bounded by the play pairs and a hot artist
+    adds one row per partition.  Per-artist HyperLogLog sketches (about 3 KB
+    each at 2% error) would ship artists × partitions sketches, far more than
+    the pairs when the catalogue has a long tail.
+    """
+    return canonical_plays(spark, root).groupBy("artist_id").agg(F.countDistinct("user_id").alias("listeners"))
 
 
 def predicate_share(spark: SparkSession, root: str, condition: Column | None = None,

@@ -31,14 +31,12 @@ def test_recommend_all_users_is_the_exact_top_five(spark, small_root):
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
 
 
-def test_approximate_listeners_are_close(spark, data_root):
+def test_listener_counts_equal_exact_distinct_users(spark, data_root):
     root = f"{data_root}/sf0.01"
     approx = {r["artist_id"]: r["listeners"] for r in music.approx_listeners_per_artist(spark, root).collect()}
     exact = music.canonical_plays(spark, root).groupBy("artist_id").agg(F.countDistinct("user_id").alias("n"))
     exact = {r["artist_id"]: r["n"] for r in exact.collect()}
-    assert set(approx) == set(exact)
-    close = sum(abs(approx[a] - n) <= 0.05 * n for a, n in exact.items())
-    assert close >= 0.95 * len(exact)
+    assert approx == exact
 
 
 def test_tree_reports_obey_their_laws(spark, small_root):
