@@ -49,24 +49,29 @@ def _batch_writer(out: str):
     return merge_batch
 
 
+def _start(writer, every: str | None, path: str | None = None):
+    """Start a stream: until caught up (then stop) when ``every`` is None, else every ``every``."""
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    query = writer.start(path) if path else writer.start()
+    if every is None:
+        query.awaitTermination()
+    return query
+
+
 def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "*.parquet",
-                      files_per_batch: int | None = None):
-    """Process every line file available in folder ``source`` into ``out``, then stop; return the query.
+                      files_per_batch: int | None = None, every: str | None = None):
+    """Process the line files in folder ``source`` into ``out``; return the query.
 
-    ``files`` is a glob on file names inside the folder.
+    ``files`` is a glob on file names inside the folder.  Without ``every``
+    the stream processes what is available and stops; with it (for example
+    ``"1 minute"``) it keeps running and the caller stops the returned query.
 
     Progress is kept in ``out/_progress``: a later run only reads files that
     arrived since, and a batch cut short by a failure is replayed whole.
     """
     stream = _source(spark, source, files, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(_batch_writer(out))
-        .option("checkpointLocation", f"{out}/_progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    writer = stream.writeStream.foreachBatch(_batch_writer(out)).option("checkpointLocation", f"{out}/_progress")
+    return _start(writer, every)
 
 
 def recipe_table(spark: SparkSession, out: str) -> DataFrame:
@@ -95,22 +100,19 @@ def stream_recipe_ingest(spark: SparkSession, root: str, out: str | None = None,
 
 
 def run_recipe_search(spark: SparkSession, source: str, out: str, pattern: str = "%chicken%",
-                      files: str = "*.parquet", files_per_batch: int | None = None):
-    """Append ``(line_no, name)`` of matching parsed recipes in folder ``source`` to ``out/matches``."""
+                      files: str = "*.parquet", files_per_batch: int | None = None, every: str | None = None):
+    """Append ``(line_no, name)`` of matching parsed recipes in folder ``source`` to ``out/matches``.
+
+    Runs until caught up, or keeps running every ``every`` when given.
+    """
     stream = _source(spark, source, files, files_per_batch)
     matches = (
         src.classify_recipe_lines(stream)
         .filter((F.col("outcome") == src.PARSED) & F.col("record.name").like(pattern))
         .select("line_no", F.col("record.name").alias("name"))
     )
-    query = (
-        matches.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/_progress")
-        .trigger(availableNow=True)
-        .start(f"{out}/matches")
-    )
-    query.awaitTermination()
-    return query
+    writer = matches.writeStream.format("parquet").option("checkpointLocation", f"{out}/_progress")
+    return _start(writer, every, f"{out}/matches")
 
 
 def stream_recipe_search(spark: SparkSession, root: str, out: str | None = None, pattern: str = "%chicken%",
