@@ -67,3 +67,21 @@ def feature_vector(col: str, size: int, categorical: dict[int, int] | None = Non
         attrs["nominal"] = nominal
     meta = {"ml_attr": {"attrs": attrs, "num_attrs": int(size)}}
     return array_to_vector(F.col(col)).alias(out, metadata=meta)
+
+
+def hashed_term_vector(df: DataFrame, terms: str, width: int, scheme: str = "jvm", out: str = "features") -> DataFrame:
+    """Add an ML vector of term counts in ``width`` hash buckets.
+
+    ``scheme='jvm'`` uses the JVM string hash (dense vector, buckets agree
+    with JVM programs); ``scheme='murmur3'`` uses Spark's ``HashingTF``
+    (Murmur3 on UTF-8 bytes) and yields a sparse vector, the better choice
+    for wide hashing.
+    """
+    if scheme == "murmur3":
+        from pyspark.ml.feature import HashingTF
+
+        return HashingTF(inputCol=terms, outputCol=out, numFeatures=width).transform(df)
+    if scheme != "jvm":
+        raise ValueError(f"unknown hashing scheme {scheme!r}")
+    counted = with_hashed_counts(df, F.col(terms), width, "_dense")
+    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")

@@ -61,3 +61,24 @@ def test_pairs_text_refuses_existing_folder(spark, scratch):
     with pytest.raises(Exception):
         write_pairs_text(counts, out)
     assert sorted(r[0] for r in spark.read.option("lineSep", "\n").text(out).collect()) == back
+
+
+@pytest.mark.parametrize("scheme", ["jvm", "murmur3"])
+def test_hashed_vectors_count_every_token(spark, scheme):
+    from saffron.operators.features import hashed_term_vector
+
+    rows = [(0, "a  b a "), (1, ""), (2, "x y z x"), (3, "   ")]
+    df = spark.createDataFrame(rows, "line_no bigint, line string")
+    vecs = hashed_term_vector(text.tokenize(df), "tokens", 16, scheme).collect()
+    totals = {r["line_no"]: float(r["features"].toArray().sum()) for r in vecs}
+    tokens = {r["line_no"]: len(r["tokens"]) for r in vecs}
+    assert totals == {k: float(v) for k, v in tokens.items()}
+
+
+def test_read_lines_splits_every_line_ending(spark, scratch):
+    from saffron.sources.tables import read_lines
+
+    path = f"{scratch}/mixed.txt"
+    with open(path, "wb") as fh:
+        fh.write(b"a\r\n\nb\rc")
+    assert [r["value"] for r in read_lines(spark, path).collect()] == ["a", "", "b", "c"]
