@@ -26,7 +26,8 @@ def parse_cover_rows(lines: DataFrame) -> DataFrame:
     one (0..6).  Repeated lines are kept.
     """
     values = F.transform(F.split(F.col("line"), ","), lambda x: x.try_cast("double"))
-    parsed = lines.select("line_no", values.alias("_v"))
+    # a one-row generator keeps the check from re-running the 55 casts
+    parsed = lines.select("line_no", F.explode(F.array(values)).alias("_v"))
     ok = (F.size("_v") == N_FIELDS) & F.forall("_v", lambda x: x.isNotNull())
     checked = require(parsed, ok, F.concat(F.lit("malformed cover line "), F.col("line_no").cast("string")))
     return checked.select(

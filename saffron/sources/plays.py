@@ -27,20 +27,23 @@ def parse_plays(lines: DataFrame) -> DataFrame:
     """
     body = F.rtrim(F.col("line"))
     fields = F.split(body, " ", 3)
-    parsed = lines.select(
-        "line_no",
+    parsed = F.struct(
         body.rlike(PLAY_LINE_PATTERN).alias("_shape"),
         fields.getItem(0).try_cast("int").alias("user_id"),
         fields.getItem(1).try_cast("int").alias("artist_id"),
         fields.getItem(2).try_cast("int").alias("play_count"),
     )
+    # Parsed inside a one-row generator: the validity filter below cannot be
+    # pushed under it, so each line is split and cast once, not once for the
+    # check and again for the output.
+    staged = lines.select("line_no", F.inline(F.array(parsed)))
     ok = (
         F.col("_shape")
         & F.col("user_id").isNotNull()
         & F.col("artist_id").isNotNull()
         & F.col("play_count").isNotNull()
     )
-    checked = require(parsed, ok, F.concat(F.lit("malformed play line "), F.col("line_no").cast("string")))
+    checked = require(staged, ok, F.concat(F.lit("malformed play line "), F.col("line_no").cast("string")))
     return checked.select("line_no", "user_id", "artist_id", "play_count")
 
 
