@@ -212,3 +212,10 @@ def test_converged_centres_are_member_means(spark, small_root):
     for c, centre in enumerate(model.clusterCenters()):
         members = [r["features"].toArray() for r in rows if r["cluster"] == c]
         assert members and np.allclose(np.mean(members, axis=0), centre, atol=1e-9)
+
+
+def test_single_tree_predict_names_its_column(spark, cover_like):
+    model = trees.fit_tree(cover_like, "gini", 3, 40)
+    out = trees.predict(model, cover_like, "guess")
+    assert "guess" in out.columns and "rawPrediction" not in out.columns
+    assert out.filter(F.col("guess").isNull()).count() == 0
