@@ -92,9 +92,10 @@ def split_cover(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Dat
 
 # ---------------------------------------------------------------- model inputs
 
-def _plain_parts(spark: SparkSession, root: str, seed: int) -> dict[str, DataFrame]:
-    rows = sampling.split_dataset(parsed_cover_rows(spark, root), PART_WEIGHTS, PARTS, seed)
-    ex = trees.examples(rows, 54, N_CLASSES, keep=("line_no", "split"))
+def _plain_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    rows = rows if rows is not None else parsed_cover_rows(spark, root)
+    tagged = sampling.split_dataset(rows, PART_WEIGHTS, PARTS, seed)
+    ex = trees.examples(tagged, 54, N_CLASSES, keep=("line_no", "split"))
     return {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK) for p in PARTS}
 
 
@@ -102,16 +103,17 @@ def _valid_categories(df: DataFrame) -> F.Column:
     return (F.col("features").getItem(10) >= 0) & (F.col("features").getItem(11) >= 0)
 
 
-def _categorical_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rows = collapsed_cover_rows(spark, root)
-    return rows.filter(_valid_categories(rows)), rows.filter(~_valid_categories(rows))
+def _categorical_rows(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    collapsed = collapse_one_hot(rows) if rows is not None else collapsed_cover_rows(spark, root)
+    return collapsed.filter(_valid_categories(collapsed)), collapsed.filter(~_valid_categories(collapsed))
 
 
-def _categorical_parts(spark: SparkSession, root: str, seed: int) -> tuple[dict[str, DataFrame], int]:
-    kept, rejected = _categorical_rows(spark, root)
+def _categorical_parts(spark: SparkSession, root: str, seed: int,
+                       rows: DataFrame | None = None) -> tuple[dict[str, DataFrame], int]:
+    kept, rejected = _categorical_rows(spark, root, rows)
     n_rejected = rejected.count()
-    rows = sampling.split_dataset(kept, PART_WEIGHTS, PARTS, seed + 1)
-    ex = trees.examples(rows, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
+    tagged = sampling.split_dataset(kept, PART_WEIGHTS, PARTS, seed + 1)
+    ex = trees.examples(tagged, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
     parts = {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK) for p in PARTS}
     return parts, n_rejected
 
@@ -186,10 +188,10 @@ def refit_and_test(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
                                  "variant string, test_accuracy double, fit_accuracy double")
 
 
-def _forest_parts(spark: SparkSession, root: str, seed: int) -> dict[str, DataFrame]:
-    kept, _ = _categorical_rows(spark, root)
-    rows = sampling.split_dataset(kept, (0.9, 0.1), ("train", "validation"), seed + 2)
-    ex = trees.examples(rows, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
+def _forest_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    kept, _ = _categorical_rows(spark, root, rows)
+    tagged = sampling.split_dataset(kept, (0.9, 0.1), ("train", "validation"), seed + 2)
+    ex = trees.examples(tagged, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
     return {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK)
             for p in ("train", "validation")}
 
@@ -204,8 +206,8 @@ def _adhoc_rows(spark: SparkSession) -> DataFrame:
     return trees.examples(one, 12, N_CLASSES, CATEGORICAL, keep=())
 
 
-def _forest_result(spark: SparkSession, root: str, seed: int) -> tuple[float, float]:
-    parts = _forest_parts(spark, root, seed)
+def _forest_result(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> tuple[float, float]:
+    parts = _forest_parts(spark, root, seed, rows)
     try:
         forest = _fit_forest(parts, seed)
         acc = trees.score_accuracy(trees.forest_vote(forest, parts["validation"], N_CLASSES))
@@ -233,30 +235,37 @@ def predict_class(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
 def tree_evaluation(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every stage of the tree study as one summary: first tree, chance, grids, refits and the forest.
 
-    One parse and one split are reused per stage and released at the end.
+    The cover lines are parsed once and cached; each stage draws its split
+    from that parse, and every cached part is released at the end.
     """
-    rows: list[tuple] = []
-    parts = _plain_parts(spark, root, seed)
-    try:
-        first = trees.fit_tree(parts["train"], *FIRST_TREE, seed=seed)
-        rows.append(("first", *FIRST_TREE, trees.score_accuracy(first.transform(parts["validation"]))))
-        chance = metrics.random_guess_accuracy(parts["train"], parts["validation"]).first()["accuracy"]
-        rows.append(("chance", None, None, None, float(chance)))
-        grid = trees.tune_tree(parts["train"], parts["validation"], TREE_GRID, seed=seed).orderBy("trial").collect()
-        rows += [("grid", r["impurity"], r["depth"], r["bins"], r["accuracy"]) for r in grid]
-        fit_rows = parts["train"].unionByName(parts["validation"])
-        refit = trees.fit_tree(fit_rows, *PLAIN_REFIT, seed=seed)
-        rows.append(("refit", *PLAIN_REFIT, trees.score_accuracy(refit.transform(parts["test"]))))
-    finally:
-        _release(parts)
-    cparts, _ = _categorical_parts(spark, root, seed)
+    rows_: list[tuple] = []
+    parsed = parsed_cover_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cgrid = trees.tune_tree(cparts["train"], cparts["validation"], CATEGORICAL_GRID, seed=seed).orderBy("trial").collect()
-        rows += [("categorical_grid", r["impurity"], r["depth"], r["bins"], r["accuracy"]) for r in cgrid]
-        crefit = trees.fit_tree(cparts["train"].unionByName(cparts["validation"]), *CATEGORICAL_REFIT, seed=seed)
-        rows.append(("categorical_refit", *CATEGORICAL_REFIT, trees.score_accuracy(crefit.transform(cparts["test"]))))
+        parts = _plain_parts(spark, root, seed, parsed)
+        try:
+            first = trees.fit_tree(parts["train"], *FIRST_TREE, seed=seed)
+            rows_.append(("first", *FIRST_TREE, trees.score_accuracy(first.transform(parts["validation"]))))
+            chance = metrics.random_guess_accuracy(parts["train"], parts["validation"]).first()["accuracy"]
+            rows_.append(("chance", None, None, None, float(chance)))
+            grid = trees.tune_tree(parts["train"], parts["validation"], TREE_GRID, seed=seed).orderBy("trial").collect()
+            rows_ += [("grid", r["impurity"], r["depth"], r["bins"], r["accuracy"]) for r in grid]
+            fit_rows = parts["train"].unionByName(parts["validation"])
+            refit = trees.fit_tree(fit_rows, *PLAIN_REFIT, seed=seed)
+            rows_.append(("refit", *PLAIN_REFIT, trees.score_accuracy(refit.transform(parts["test"]))))
+        finally:
+            _release(parts)
+        cparts, _ = _categorical_parts(spark, root, seed, parsed)
+        try:
+            cgrid = trees.tune_tree(cparts["train"], cparts["validation"], CATEGORICAL_GRID,
+                                    seed=seed).orderBy("trial").collect()
+            rows_ += [("categorical_grid", r["impurity"], r["depth"], r["bins"], r["accuracy"]) for r in cgrid]
+            crefit = trees.fit_tree(cparts["train"].unionByName(cparts["validation"]), *CATEGORICAL_REFIT, seed=seed)
+            rows_.append(("categorical_refit", *CATEGORICAL_REFIT,
+                          trees.score_accuracy(crefit.transform(cparts["test"]))))
+        finally:
+            _release(cparts)
+        acc, _ = _forest_result(spark, root, seed, parsed)
+        rows_.append(("forest", FOREST["impurity"], FOREST["depth"], FOREST["bins"], acc))
     finally:
-        _release(cparts)
-    acc, _ = _forest_result(spark, root, seed)
-    rows.append(("forest", FOREST["impurity"], FOREST["depth"], FOREST["bins"], acc))
-    return spark.createDataFrame(rows, "stage string, impurity string, depth int, bins int, accuracy double")
+        parsed.unpersist()
+    return spark.createDataFrame(rows_, "stage string, impurity string, depth int, bins int, accuracy double")
