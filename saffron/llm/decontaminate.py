@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saffron.llm.batches import append_columns, text_chunks
+from saffron.llm.bitmaps import key_bitmap, may_hold
 from saffron.llm.words import NON_WORD, mix, row_of, word_hashes
 
 MASKS = ["1110110101", "1101011011", "1011101101"]
 SPAN = 10
 OFFSETS = [[i for i, c in enumerate(mask) if c == "1"] for mask in MASKS]
 SEED = "array<struct<seed bigint, mask int, position int>>"
-MOST_BITS = 1 << 28
-_PROBES = (0, 17, 34)
 
 
 def _seeds(texts: pa.Array, passes=None) -> list:
@@ -48,34 +47,6 @@ def _seeds(texts: pa.Array, passes=None) -> list:
     return [out]
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bitmap with three bits for each seed: at least 16 bits a seed, up to 32 MB.
-
-    Past that size it lets more windows through to the join, and loses none.
-    """
-    bits = 1 << 16
-    n = seeds.count()
-    while bits < min(32 * n, MOST_BITS):
-        bits *= 2
-    bit = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(bits - 1) for s in _PROBES]))
-    words = (seeds.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set")).toArrow())
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[np.asarray(words.column("word"))] = np.asarray(words.column("set"))
-    return bitmap.view(np.uint64)
-
-
-def _probe(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Whether all three bits of each seed are set; later bits are read only where the earlier ones were."""
-    passed, mask = np.zeros(len(seeds), bool), np.uint64(len(bitmap) * 64 - 1)
-    left = np.arange(len(seeds))
-    for shift in _PROBES:
-        bit = (seeds[left] >> np.uint64(shift)) & mask
-        left = left[(bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
-    passed[left] = True
-    return passed
-
-
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                        text: str = "text", least_words: int = 10, least_share: float = 0.6) -> DataFrame:
     """Document and benchmark item pairs that share a passage, with its place in the document.
@@ -88,8 +59,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     """
     items = benchmark.filter(F.col(text).isNotNull()).groupBy(text).agg(F.min(item).alias(item))
     seeds = append_columns(items, [text], _seeds, f"seeds {SEED}", [item]).select(item, F.inline("seeds")).persist()
-    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(seeds))
-    hits = (append_columns(documents, [text], lambda texts: _seeds(texts, lambda s: _probe(bitmap.value, s)), f"seeds {SEED}", [key])
+    bitmap = documents.sparkSession.sparkContext.broadcast(key_bitmap(seeds, "seed"))
+    hits = (append_columns(documents, [text], lambda texts: _seeds(texts, lambda s: may_hold(bitmap.value, s)), f"seeds {SEED}", [key])
             .select(key, F.inline("seeds")))
     offsets = F.array(*[F.array(*map(F.lit, positions)) for positions in OFFSETS])
     aligned = (hits.join(seeds.withColumnRenamed("position", "at"), ["seed", "mask"])

@@ -113,7 +113,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         for j in candidates:
             common = int(shared[last + 1 : j + 1].min())
             known, last = min(known, common), j
-            if common >= dead and dead <= known or group[j] == group[i]:
+            if known >= dead or group[j] == group[i]:
                 continue
             tail = overlap[known] + np.cumsum(inside[paths[j][known:]])
             overlap[known + 1 : sizes[j] + 1] = tail

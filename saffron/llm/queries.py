@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, decontaminate, language, ngram_join, quality, secrets, token_counts
+from saffron.llm import bpe, decontaminate, language, licenses, ngram_join, quality, secrets, sentence_dedup, token_counts, vector_search
 from saffron.session import table_path
 
 
@@ -82,3 +82,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies: at least 85% of their four-word shingles in common, directly or by steps."""
     return ngram_join.join_similar(read_table(spark, root, "documents"), n=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five closest vectors, by inner product in steps of 1/256, for every fiftieth vector."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, root, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    return vector_search.best_inner_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with passages that an earlier document already has, and the byte ranges to remove."""
+    return sentence_dedup.repeated_passages(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names or contains."""
+    return licenses.license_matches(read_table(spark, root, "documents"))

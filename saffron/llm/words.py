@@ -46,13 +46,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES
     return np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
 
 
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every range of ``codes``; equal ranges have equal hashes wherever they lie."""
+    powers, inverses = _position_powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[: len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word (A-Z lower-cased), and where each text's words start in that array."""
     starts, ends = word_spans(data, offsets, separators)
-    powers, inverses = _position_powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+    return range_hashes(_CODES[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def row_of(offsets: np.ndarray) -> np.ndarray:
