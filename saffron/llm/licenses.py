@@ -51,6 +51,16 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def anchor_words(bigrams: list[str], needed: int) -> list[str]:
+    """The longest words of a template that together touch ``needed`` of its bigrams."""
+    chosen: list[str] = []
+    for word in sorted({w for g in bigrams for w in g.split()}, key=lambda w: (-len(w), w)):
+        chosen.append(word)
+        if sum(not set(chosen).isdisjoint(g.split()) for g in bigrams) >= needed:
+            break
+    return chosen
+
+
 def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
                                        lambda a, b: F.concat_ws(" ", a, b)))
@@ -71,19 +81,21 @@ def license_matches(documents: DataFrame, key: str = "doc_id", text: str = "text
         return documents.select(key, F.lit("").alias("license"), F.lit(0.0).alias("dice"), F.lit(0).cast("bigint").alias("passages")).limit(0)
     reach = (2 - least) / least
     smallest, largest = min(len(g) for _, g in known) / reach, max(len(g) for _, g in known) * reach
-    # a passage that scores `least` has all but a few of some template's bigrams, so it has one of the first few
-    anchors = sorted({g for _, grams in known for g in grams[: int(len(grams) * (1 - 1 / reach)) + 1]})
+    # a passage that scores `least` lacks too few bigrams of some template to avoid these words
+    anchors = "|".join(sorted({w for _, grams in known for w in anchor_words(grams, int(len(grams) * (1 - 1 / reach)) + 1)}))
+    anchored = f"(?<![a-z0-9])(?:{anchors})(?![a-z0-9])"
     table = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams")) for name, grams in known])
 
-    whole = F.col(f"`{text}`")
+    whole = F.col("text")
     # letters per bigram are bounded only by the words, so the whole text is split only where a cheap count of spaces allows it
     short = F.length(whole) - F.length(F.translate(whole, " ", "")) <= 4 * largest
     passages = F.concat(F.split(whole, r"(?<=[.!?:])\s+|\n+"), F.when(short, F.array(whole)).otherwise(F.array().cast("array<string>")))
-    rows = (documents.select(F.col(key), F.explode(F.array_distinct(passages)).alias("passage"))
-            .select(key, F.split(F.trim(F.regexp_replace(F.lower("passage"), "[^a-z0-9]+", " ")), " ").alias("words"))
+    rows = (documents.select(key, F.lower(f"`{text}`").alias("text")).filter(whole.rlike(anchored))
+            .select(key, F.explode(F.array_distinct(passages)).alias("passage")).filter(F.col("passage").rlike(anchored))
+            .select(key, F.split(F.trim(F.regexp_replace("passage", "[^a-z0-9]+", " ")), " ").alias("words"))
             .filter(F.size("words").between(int(smallest) + 1, 4 * largest))
             .select(key, _bigrams(F.col("words")).alias("grams"))
-            .filter(F.size("grams").between(smallest, largest) & F.arrays_overlap("grams", F.array(*map(F.lit, anchors)))))
+            .filter(F.size("grams").between(smallest, largest)))
     sized = F.filter(table, lambda t: (F.size(t.grams) <= F.size("grams") * reach) & (F.size(t.grams) * reach >= F.size("grams")))
     score = lambda t: 2 * F.size(F.array_intersect(t.grams, "grams")) / (F.size(t.grams) + F.size("grams"))
     best = F.array_max(F.transform(sized, lambda t: F.struct(score(t).alias("dice"), t.license.alias("license"))))
