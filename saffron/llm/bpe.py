@@ -95,7 +95,7 @@ class TextCodec:
     """Whole texts to packed ids and back; remembers the ids of words."""
 
     def __init__(self, tokenizer_json: str):
-        self.encoder = BacktrackingEncoder(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.special = special_tokens(tokenizer_json)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split if self.special else lambda t: [t]
@@ -105,6 +105,10 @@ class TextCodec:
         self.buffer = np.frombuffer(b"".join(table), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
 
+    @functools.cached_property
+    def encoder(self) -> BacktrackingEncoder:
+        return BacktrackingEncoder(self.tokenizer_json)  # decoding needs none
+
     def _word(self, word: str) -> bytes:
         if len(self.words) > REMEMBERED:
             self.words.clear()
