@@ -124,15 +124,15 @@ def _features(texts: pa.Array, metadata: tuple[pa.Array, ...]):
         first += rows
 
 
-def fit_quality_model(labelled: DataFrame, label: str = "quality", text: str = "text", metadata: tuple[str, ...] = ("n_chars",),
-                      max_rows: int = 12000, key: str = "doc_id") -> FactorisationMachine:
-    """Fit on at most ``max_rows`` rows of ``labelled``, taken in order of a hash of ``key``.
+def fit_quality_model(documents: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text",
+                      metadata: tuple[str, ...] = ("n_chars",), max_rows: int = 12000, key: str = "doc_id") -> FactorisationMachine:
+    """Fit on the documents of at most ``max_rows`` of the ``labels``, taken in order of a hash of ``key``.
 
-    Rows without a label take no part; a null text counts as empty.  Without
-    any labelled row the model scores every text 0.5.
+    Null labels take no part; a null text counts as empty.  Without any
+    labelled document the model scores every text 0.5.
     """
-    sample = (labelled.filter(F.col(label).isNotNull()).select(key, label, text, *metadata)
-              .orderBy(F.xxhash64(key), key).limit(max_rows))
+    sample = labels.filter(F.col(label).isNotNull()).select(key, label).orderBy(F.xxhash64(key), key).limit(max_rows)
+    labelled = documents.select(key, text, *metadata).join(F.broadcast(sample), key)  # max_rows small rows
 
     def sparse_rows(texts: pa.Array, *numbers: pa.Array) -> list:
         features, values = [], []
@@ -142,7 +142,7 @@ def fit_quality_model(labelled: DataFrame, label: str = "quality", text: str = "
             values += np.split(value, cuts)
         return [features, values]
 
-    table = append_columns(sample, [text, *metadata], sparse_rows, "features array<int>, amounts array<float>", [label]).toArrow()
+    table = append_columns(labelled, [text, *metadata], sparse_rows, "features array<int>, amounts array<float>", [label]).toArrow()
     features = WORD_BUCKETS + (len(STATISTICS) + len(metadata)) * (BINS + 1)
     if table.num_rows == 0:
         return FactorisationMachine(0.0, np.zeros(features), np.zeros((features, 1)))

@@ -24,7 +24,7 @@ def fitted_quality_model(spark: SparkSession, root: str, documents: DataFrame) -
     """A quality model from the labelled documents outside the held-out fifth."""
     labels = (read_table(spark, root, "labels").filter(F.col("quality").isNotNull() & (key_remainder("doc_id", 5) != 0))
               .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    return quality.fit_quality_model(documents.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    return quality.fit_quality_model(documents, labels)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
