@@ -189,8 +189,10 @@ def refit_and_test(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
 
 
 def _forest_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
-    kept, _ = _categorical_rows(spark, root, rows)
-    tagged = sampling.split_dataset(kept, (0.9, 0.1), ("train", "validation"), seed + 2)
+    collapsed = collapse_one_hot(rows) if rows is not None else collapsed_cover_rows(spark, root)
+    tagged = sampling.split_dataset(collapsed, (0.9, 0.1), ("train", "validation"), seed + 2)
+    # rows without a wilderness or soil flag cannot train the forest, but are scored like any other
+    tagged = tagged.filter((F.col("split") == "validation") | _valid_categories(tagged))
     ex = trees.examples(tagged, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
     return {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK)
             for p in ("train", "validation")}

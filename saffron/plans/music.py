@@ -8,6 +8,8 @@ the input of every model and aggregate.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +72,31 @@ def ingest_play_data(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# ---------------------------------------------------------------- timed plays
+
+def timed_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The timed play log: parsed plays with ``played_ms``, the time in epoch milliseconds."""
+    return src.parse_plays(read_table(spark, root, "timed_play_lines"), src.TIMED_PLAY_FIELDS)
+
+
+def plays_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """``(user_id, day, plays)``: total play counts per user and UTC day."""
+    days = ((F.col("played_ms") - F.pmod("played_ms", F.lit(86_400_000))) / 86_400_000).cast("int")
+    return (timed_plays(spark, root).groupBy("user_id", F.date_add(F.lit("1970-01-01").cast("date"), days).alias("day"))
+            .agg(F.sum(F.col("play_count").cast("bigint")).alias("plays")))
+
+
+def listening_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's plays grouped into sessions: a record joins when it comes at most the gap after the one before."""
+    plays = relational.canonicalize_ids(timed_plays(spark, root), alias_table(spark, root))
+    played = F.timestamp_millis("played_ms")
+    session = F.session_window("played", f"{gap_minutes} minutes")  # a record at exactly the gap still joins
+    return (plays.withColumn("played", played).groupBy("user_id", session)
+            .agg(F.min("played").alias("started_at"), F.max("played").alias("ended_at"), F.count("*").alias("records"),
+                 F.sum(F.col("play_count").cast("bigint")).alias("plays"), F.size(F.collect_set("artist_id")).cast("bigint").alias("artists"))
+            .drop("session_window"))
+
+
 # ---------------------------------------------------------------- profiles and lookups
 
 def play_id_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -267,6 +294,12 @@ def popularity_auc(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
     return ranking.scored_auc(positives, negatives, popularity)
 
 
+def popularity_auc_by_seed(spark: SparkSession, root: str, seeds: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """The popularity baseline's AUC for several seeds, to show how far it varies by split."""
+    rows = [popularity_auc(spark, root, seed).select(F.lit(seed).cast("bigint").alias("seed"), "auc", "users") for seed in seeds]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- factor models
 
 def _first_model(spark: SparkSession, root: str, seed: int):

@@ -13,38 +13,33 @@ from pyspark.sql import functions as F
 from saffron.functions.text import strict_int, strip_control
 from saffron.sources.tables import require
 
-# A play line after its trailing spaces are dropped: three integers, single spaces.
-PLAY_LINE_PATTERN = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+$"
+PLAY_FIELDS = {"user_id": "int", "artist_id": "int", "play_count": "int"}
+TIMED_PLAY_FIELDS = PLAY_FIELDS | {"played_ms": "bigint"}
 
 
-def parse_plays(lines: DataFrame) -> DataFrame:
+def parse_plays(lines: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """``(line_no, line)`` play lines to ``(line_no, user_id, artist_id, play_count)``.
 
-    Trailing spaces are dropped, then the line must be exactly three 32-bit
-    integers separated by single spaces.  Any other line fails the whole job.
-    Every line gives one row: repeated lines, repeated pairs and zero counts
-    are kept.
+    Trailing spaces are dropped, then the line must be exactly one integer per
+    entry of ``fields`` (name to type), separated by single spaces.  Any other
+    line fails the whole job.  Every line gives one row: repeated lines,
+    repeated pairs and zero counts are kept.
     """
+    fields = fields or PLAY_FIELDS
     body = F.rtrim(F.col("line"))
-    fields = F.split(body, " ", 3)
-    parsed = F.struct(
-        body.rlike(PLAY_LINE_PATTERN).alias("_shape"),
-        fields.getItem(0).try_cast("int").alias("user_id"),
-        fields.getItem(1).try_cast("int").alias("artist_id"),
-        fields.getItem(2).try_cast("int").alias("play_count"),
-    )
+    parts = F.split(body, " ", len(fields))
+    shape = "^" + " ".join(["[+-]?[0-9]+"] * len(fields)) + r"\z"
+    parsed = F.struct(body.rlike(shape).alias("_shape"),
+                      *[F.get(parts, F.lit(i)).try_cast(kind).alias(name) for i, (name, kind) in enumerate(fields.items())])
     # Parsed inside a one-row generator: the validity filter below cannot be
     # pushed under it, so each line is split and cast once, not once for the
     # check and again for the output.
     staged = lines.select("line_no", F.inline(F.array(parsed)))
-    ok = (
-        F.col("_shape")
-        & F.col("user_id").isNotNull()
-        & F.col("artist_id").isNotNull()
-        & F.col("play_count").isNotNull()
-    )
+    ok = F.col("_shape")
+    for name in fields:
+        ok = ok & F.col(name).isNotNull()
     checked = require(staged, ok, F.concat(F.lit("malformed play line "), F.col("line_no").cast("string")))
-    return checked.select("line_no", "user_id", "artist_id", "play_count")
+    return checked.select("line_no", *fields)
 
 
 def parse_artist_names(lines: DataFrame) -> DataFrame:

@@ -14,23 +14,24 @@ makes each row appear once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saffron.session import fresh_output
 from saffron.sources import recipes as src
+from saffron.sources.sinks import read_if_written
 
 LINE_SCHEMA = "line_no bigint, line string"
 TABLE_COLUMNS = ["id", "name", "ts", "source", "line_no"]
-RECIPE_FILES = "recipe_lines.parquet"
+#: Matches this one name; a pattern reads a table stored as a folder of part files as well as one in a single file.
+RECIPE_FILES = "recipe_lines.parque[t]"
 
 
 def _source(spark: SparkSession, folder: str, files: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", files)
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{files}")
 
 
 def _batch_writer(out: str):
@@ -62,7 +63,7 @@ def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "
                       files_per_batch: int | None = None, every: str | None = None):
     """Process the line files in folder ``source`` into ``out``; return the query.
 
-    ``files`` is a glob on file names inside the folder.  Without ``every``
+    ``files`` is a glob on names of files or tables inside the folder.  Without ``every``
     the stream processes what is available and stops; with it (for example
     ``"1 minute"``) it keeps running and the caller stops the returned query.
 
@@ -76,19 +77,15 @@ def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "
 
 def recipe_table(spark: SparkSession, out: str) -> DataFrame:
     """The id-keyed recipe table kept by :func:`run_recipe_ingest`: ``(id, name, ts, source, line_no)``."""
-    try:
-        versions = spark.read.parquet(f"{out}/versions").select(*TABLE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], "id string, name string, ts timestamp, source string, line_no bigint")
-    return src.latest_by_id(versions).select(*TABLE_COLUMNS)
+    schema = "id string, name string, ts timestamp, source string, line_no bigint"
+    versions = read_if_written(spark, f"{out}/versions", schema)
+    return spark.createDataFrame([], schema) if versions is None else src.latest_by_id(versions.select(*TABLE_COLUMNS))
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     """Every unparsable line seen by the ingest stream, once."""
-    try:
-        return spark.read.parquet(f"{out}/quarantine").select("line_no", "line")
-    except AnalysisException:
-        return spark.createDataFrame([], "line_no bigint, line string")
+    lines = read_if_written(spark, f"{out}/quarantine", LINE_SCHEMA)
+    return spark.createDataFrame([], LINE_SCHEMA) if lines is None else lines.select("line_no", "line")
 
 
 def stream_recipe_ingest(spark: SparkSession, root: str, out: str | None = None,

@@ -219,3 +219,30 @@ def test_single_tree_predict_names_its_column(spark, cover_like):
     out = trees.predict(model, cover_like, "guess")
     assert "guess" in out.columns and "rawPrediction" not in out.columns
     assert out.filter(F.col("guess").isNull()).count() == 0
+
+
+def test_tied_artists_are_recommended_by_smaller_id(spark):
+    from saffron.models import recommend
+
+    # everyone plays artists 1 to 10 alike, so these share their factors; user 99 has only zero counts
+    rows = [(u, a, 50) for u in range(30) for a in range(1, 11)] + [(99, a, 0) for a in range(1, 11)]
+    rows += [(u, 100 + a, 1 + (u * a) % 7) for u in range(30) for a in range(40) if (u * 7 + a * a) % 5 == 0]
+    plays = spark.createDataFrame(rows, "user_id int, artist_id int, play_count int")
+    model = recommend.fit_implicit_als(plays, seed=1, **recommend.FIRST_PARAMS)
+    for recs in (recommend.recommend_for_all(model), recommend.recommend_for_users(model, plays.filter("user_id in (1, 99)"))):
+        picks = {}
+        for r in recs.orderBy("user_id", "rank").collect():
+            picks.setdefault(r.user_id, []).append(r.artist_id)
+        assert picks[99] == [1, 2, 3, 4, 5]
+        tied = [[a for a in p if a <= 10] for p in picks.values()]
+        assert any(tied) and all(t == list(range(1, len(t) + 1)) for t in tied)
+
+
+def test_the_forest_scores_every_validation_row(spark, small_root):
+    from saffron.operators import sampling
+    from saffron.plans import cover
+
+    parts = cover._forest_parts(spark, small_root, 7)
+    split = sampling.split_dataset(cover.collapsed_cover_rows(spark, small_root), (0.9, 0.1), ("train", "validation"), 9)
+    assert parts["validation"].count() == split.filter("split = 'validation'").count()
+    assert split.filter("split = 'train'").count() - parts["train"].count() < 20
