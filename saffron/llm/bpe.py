@@ -66,7 +66,7 @@ class BacktrackingEncoder:
             units = [*a, *b.removesuffix(END)]
             if b.endswith(END):
                 units[-1] += END
-            if len(self.fits) > 4 * REMEMBERED:
+            if len(self.fits) > REMEMBERED:
                 self.fits.clear()
             known = self.fits[left, right] = self.merge(units) == [a, b]
         return known
