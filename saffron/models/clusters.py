@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saffron.functions.text import char_bigrams
-from saffron.operators.features import with_hashed_counts
+from saffron.operators.features import with_hashed_vector
 
 DEFAULT_WIDTH = 1000
 
 
 def name_vectors(df: DataFrame, col: str = "name", width: int = DEFAULT_WIDTH, out: str = "features") -> DataFrame:
     """Add the bigram count vector of ``col`` (``width`` hash buckets); rows with a null name are dropped."""
-    counted = with_hashed_counts(df.filter(F.col(col).isNotNull()), char_bigrams(F.col(col)), width, "_dense")
-    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")
+    return with_hashed_vector(df.filter(F.col(col).isNotNull()), char_bigrams(F.col(col)), width, out)
 
 
 def fit_name_clusters(vectors: DataFrame, k: int = 5, max_iter: int = 50, seed: int = 1,
@@ -28,7 +27,7 @@ def fit_name_clusters(vectors: DataFrame, k: int = 5, max_iter: int = 50, seed:
     are ever counted.  Iteration stops only when no centre moves (or at
     ``max_iter``), so a converged centre is exactly the mean of its vectors.
     """
-    distinct = vectors.select(vector_to_array(features).alias("_v")).distinct().limit(k).count()
+    distinct = vectors.select(F.xxhash64(vector_to_array(features))).distinct().limit(k).count()
     if distinct < 2:
         raise ValueError(f"k-means needs at least two distinct vectors, found {distinct}")
     km = KMeans(k=min(k, distinct), maxIter=max_iter, tol=0.0, seed=seed, featuresCol=features,

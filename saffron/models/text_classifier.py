@@ -8,21 +8,19 @@ with no intercept and no feature scaling, by L-BFGS.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saffron.functions.text import jvm_split
-from saffron.operators.features import with_hashed_counts
+from saffron.operators.features import with_hashed_counts, with_hashed_vector
 
 DEFAULT_WIDTH = 100
 
 
 def message_features(df: DataFrame, text: str = "text", width: int = DEFAULT_WIDTH,
                      out: str = "features") -> DataFrame:
-    """Add the hashed token counts of ``text`` as an ML vector."""
-    counted = with_hashed_counts(df, jvm_split(F.col(text), " "), width, "_dense")
-    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")
+    """Add the hashed token counts of ``text`` as a sparse ML vector."""
+    return with_hashed_vector(df, jvm_split(F.col(text), " "), width, out)
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "text", label: str = "label",
@@ -31,17 +29,22 @@ def fit_text_classifier(labeled: DataFrame, text: str = "text", label: str = "la
 
     Raw counts of long, repetitive messages make the problem badly
     conditioned: L-BFGS needs several hundred iterations to reach the
-    minimum, so it runs to a tight tolerance rather than a small fixed
-    number of steps.
+    minimum, so it runs to a tolerance (which leaves the loss within about
+    1e-5 of its minimum) rather than a small fixed number of steps.
     """
     train = message_features(labeled.select(text, label), text, width)
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
-        fitIntercept=False, standardization=False, maxIter=max_iter, tol=1e-9,
+        fitIntercept=False, standardization=False, maxIter=max_iter, tol=1e-6,
     )
     return lr.fit(train)
 
 
+def load_text_classifier(path: str) -> LogisticRegressionModel:
+    """The model saved at ``path``; a missing one is an error."""
+    return LogisticRegressionModel.load(path)
+
+
 def weights_table(model: LogisticRegressionModel) -> DataFrame:
     """``(bucket, weight)``: one row per hash bucket (a model-sized table)."""
     spark = SparkSession.getActiveSession()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,16 @@ def with_hashed_counts(df: DataFrame, terms: Column, width: int, out: str = "cou
     return staged.withColumn(out, dense).drop("_buckets", "_counts")
 
 
+def with_hashed_vector(df: DataFrame, terms: Column, width: int, out: str = "features") -> DataFrame:
+    """Add ``out``: a sparse ML vector counting the terms in each of ``width`` hash buckets.
+
+    It has the values of :func:`with_hashed_counts` but holds only the buckets that occur.
+    """
+    buckets = F.transform(terms, lambda t: hash_bucket(t, width).cast("string"))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(width)], inputCol="_buckets", outputCol=out)
+    return counter.transform(df.withColumn("_buckets", buckets)).drop("_buckets")
+
+
 def nominal_label(col: str, n_classes: int) -> Column:
     """The label column declared as nominal with ``n_classes`` values for tree learners."""
     return F.col(col).alias(col, metadata={"ml_attr": {"type": "nominal", "num_vals": int(n_classes), "name": col}})
@@ -72,16 +83,12 @@ def feature_vector(col: str, size: int, categorical: dict[int, int] | None = Non
 def hashed_term_vector(df: DataFrame, terms: str, width: int, scheme: str = "jvm", out: str = "features") -> DataFrame:
     """Add an ML vector of term counts in ``width`` hash buckets.
 
-    ``scheme='jvm'`` uses the JVM string hash (dense vector, buckets agree
-    with JVM programs); ``scheme='murmur3'`` uses Spark's ``HashingTF``
-    (Murmur3 on UTF-8 bytes) and yields a sparse vector, the better choice
-    for wide hashing.
+    ``scheme='jvm'`` uses the JVM string hash (buckets agree with JVM
+    programs); ``scheme='murmur3'`` uses Spark's ``HashingTF`` (Murmur3 on
+    UTF-8 bytes).  Both yield sparse vectors.
     """
     if scheme == "murmur3":
-        from pyspark.ml.feature import HashingTF
-
         return HashingTF(inputCol=terms, outputCol=out, numFeatures=width).transform(df)
     if scheme != "jvm":
         raise ValueError(f"unknown hashing scheme {scheme!r}")
-    counted = with_hashed_counts(df, F.col(terms), width, "_dense")
-    return counted.withColumn(out, array_to_vector("_dense")).drop("_dense")
+    return with_hashed_vector(df, F.col(terms), width, out)
