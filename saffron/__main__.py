@@ -14,19 +14,20 @@ import argparse
 import inspect
 import sys
 
-from saffron.plans import corpus, cover, mail, music, recipes
+from saffron.plans import corpus, cover, cover_anomalies, mail, music, recipes, timed_music
+from saffron.streaming import mail as mail_stream
 from saffron.streaming import recipes as recipe_stream
 
-MODULES = [music, cover, recipes, recipe_stream, mail, corpus]
+MODULES = [music, timed_music, cover, cover_anomalies, recipes, recipe_stream, mail, mail_stream, corpus]
 
 
 def jobs() -> dict[str, object]:
-    """Public job functions of the plan modules, by name (they all take ``(spark, root)``)."""
+    """Public job functions of the plan modules, by name, that need no more than ``(spark, root)``."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if fn.__module__ == module.__name__ and not name.startswith("_") and needed == ["spark", "root"]:
                 found[name] = fn
     return found
 

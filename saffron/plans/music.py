@@ -25,6 +25,7 @@ from saffron.sources.tables import read_table
 DEFAULT_USER = 999983
 DEFAULT_SEED = 42
 POSITIVE_PLAYS = 10
+RANK_SPREAD = 32
 HOLDOUT = ("train", "holdout")
 HOLDOUT_WEIGHTS = (0.9, 0.1)
 ALS_GRID = [(rank, reg, alpha) for rank in (10, 50) for reg in (1.0, 0.0001) for alpha in (1.0, 40.0)]
@@ -197,14 +198,19 @@ def sampled_predicate_share(spark: SparkSession, root: str, condition: Column |
 
 # ---------------------------------------------------------------- popularity and pair ranking
 
+def _play_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """``(user_id, artist_id, _sum)``: plays per played pair, written to the shared checkpoint folder."""
+    plays = canonical_plays(spark, root)
+    return materialize(plays.groupBy("user_id", "artist_id").agg(F.sum(F.col("play_count").cast("long")).alias("_sum")), "play_pairs")
+
+
 def _pair_sums(spark: SparkSession, root: str) -> DataFrame:
     """Summed plays per played (user, artist) pair, with the artist's total over all users.
 
-    One scan and one pair-level aggregation; artist totals are sums of the
-    pair sums, so the play log is not read again.
+    The pair sums are written once; artist totals are sums of them, so the
+    play log is read and parsed a single time.
     """
-    plays = canonical_plays(spark, root)
-    sums = plays.groupBy("user_id", "artist_id").agg(F.sum(F.col("play_count").cast("long")).alias("_sum"))
+    sums = _play_pairs(spark, root)
     totals = sums.groupBy("artist_id").agg(F.sum("_sum").alias("_total"))
     return sums.join(totals, "artist_id")
 
@@ -302,12 +308,12 @@ def popularity_auc_by_seed(spark: SparkSession, root: str, seeds: tuple[int, ...
 
 # ---------------------------------------------------------------- factor models
 
-def _first_model(spark: SparkSession, root: str, seed: int):
-    return rec.fit_implicit_als(canonical_plays(spark, root), seed=seed, **rec.FIRST_PARAMS)
+def _first_model(spark: SparkSession, root: str, seed: int, saved: str | None = None):
+    return rec.load_model(saved) if saved else rec.fit_implicit_als(canonical_plays(spark, root), seed=seed, **rec.FIRST_PARAMS)
 
 
-def _final_model(spark: SparkSession, root: str, seed: int):
-    return rec.fit_implicit_als(canonical_plays(spark, root), seed=seed, **rec.FINAL_PARAMS)
+def _final_model(spark: SparkSession, root: str, seed: int, saved: str | None = None):
+    return rec.load_model(saved) if saved else rec.fit_implicit_als(canonical_plays(spark, root), seed=seed, **rec.FINAL_PARAMS)
 
 
 def first_model_factors(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -335,17 +341,31 @@ def _with_names(recs: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def recommend_for_user(spark: SparkSession, root: str, user: int = DEFAULT_USER, k: int = 5,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
-    """Top ``k`` artists with names for one user from the first model; played artists are kept."""
-    model = _first_model(spark, root, seed)
+                       seed: int = DEFAULT_SEED, saved: str | None = None) -> DataFrame:
+    """Top ``k`` artists with names for one user from the first model; played artists are kept.
+
+    ``saved`` names a model saved by an earlier run, which is used without a fit.
+    """
+    model = _first_model(spark, root, seed, saved)
     users = spark.range(1).select(F.lit(int(user)).cast("int").alias("user_id"))
     recs = rec.recommend_for_users(model, users, k)
     return _with_names(recs, artist_names(spark, root)).select("rank", "artist_id", "score", "name")
 
 
-def recommend_all_users(spark: SparkSession, root: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Top ``k`` artists for every user from the final model (rank 50, 10 iterations, reg 1, alpha 40)."""
-    return rec.recommend_for_all(_final_model(spark, root, seed), k).select("user_id", "rank", "artist_id", "score")
+def save_final_model(spark: SparkSession, root: str, path: str, seed: int = DEFAULT_SEED) -> None:
+    """Fit the final model on all plays and save it at ``path``, for jobs that take ``saved``."""
+    rec.save_model(_final_model(spark, root, seed), path)
+
+
+def recommend_all_users(spark: SparkSession, root: str, k: int = 5, seed: int = DEFAULT_SEED, saved: str | None = None) -> DataFrame:
+    """Top ``k`` artists for every user from the final model (rank 50, 10 iterations, reg 1, alpha 40), fitted or ``saved``."""
+    return rec.recommend_for_all(_final_model(spark, root, seed, saved), k).select("user_id", "rank", "artist_id", "score")
+
+
+def similar_artists(spark: SparkSession, root: str, k: int = 10, seed: int = DEFAULT_SEED, saved: str | None = None) -> DataFrame:
+    """For every artist the ``k`` most similar ones by the final model, fitted or ``saved``, for "more like this" lists."""
+    close = rec.similar_items(_final_model(spark, root, seed, saved), k)
+    return close.select(F.col("item").alias("artist_id"), "rank", F.col("similar").alias("similar_id"), "similarity")
 
 
 def final_recommendations(spark: SparkSession, root: str, out: str | None = None, k: int = 5,
@@ -368,7 +388,7 @@ def first_model_report(spark: SparkSession, root: str, user: int = DEFAULT_USER,
     """
     out = out or fresh_output(spark, "first_model")
     model = _first_model(spark, root, seed)
-    model.write().overwrite().save(f"{out}/model")
+    rec.save_model(model, f"{out}/model")
     rec.latent_factors(model).filter((F.col("side") == "user") & (F.col("id") == user)).write.mode(
         "overwrite").parquet(f"{out}/user_factors")
     names = artist_names(spark, root)
@@ -386,30 +406,25 @@ def recommendation_lines(spark: SparkSession, root: str, k: int = 5) -> DataFram
     """``'user -> a, b, c'`` lines from popularity recommendations of unplayed artists.
 
     For each user the ``k`` artists with the most total plays that the user
-    has not played, ties by smaller id.  The play log is read once into a
-    pair table written to the shared checkpoint folder.  Artists get one global rank (computed by range
-    partitions, never in one task); a user who played ``c`` artists needs only
-    ranks below ``c + k``, so candidates grow with the play pairs, not with
-    users × catalogue.
+    has not played, ties by smaller id.  Artists get one global rank, computed
+    by range partitions.  Of a user's played ranks in order, the one at place
+    ``j`` has ``rank - j`` unplayed ranks below it; so unplayed rank ``i`` is
+    ``i`` plus the number of played ones with at most ``i`` below them, and
+    each user needs ``k`` counts, not a list of candidates.
     """
-    pairs = materialize(
-        canonical_plays(spark, root).groupBy("user_id", "artist_id").agg(
-            F.sum(F.col("play_count").cast("long")).alias("_sum")
-        ),
-        "play_pairs",
-    )
+    pairs = _play_pairs(spark, root)
     totals = pairs.groupBy("artist_id").agg(F.sum("_sum").alias("total_plays"))
     ranked = relational.with_global_index(totals, [F.col("total_plays").desc(), F.col("artist_id")], "grank")
     n_items = ranked.count()
-    played = pairs.select("user_id", "artist_id").join(ranked.select("artist_id", "grank"), "artist_id")
-    per_user = played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c"))
-    candidates = per_user.select(
-        "user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("_c") + (k - 1), F.lit(n_items - 1)))).alias("grank")
-    )
-    unplayed = candidates.join(played.select("user_id", "grank"), ["user_id", "grank"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("grank")
-    top = unplayed.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    top = top.join(ranked.select("grank", "artist_id"), "grank")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("grank")) - 1
+    played = (pairs.select("user_id", "artist_id").join(ranked.select("artist_id", "grank"), "artist_id")
+              .select("user_id", (F.col("grank") - place).alias("_unplayed_below")))
+    gaps = played.groupBy("user_id").agg(F.array(*[F.count_if(F.col("_unplayed_below") <= i) + i for i in range(k)]).alias("_gaps"))
+    top = gaps.select("user_id", F.posexplode("_gaps").alias("rank", "grank")).filter(F.col("grank") < n_items)
+    # nearly all users miss the same few artists, so those ranks are spread over several keys
+    spread = F.explode(F.sequence(F.lit(0), F.lit(RANK_SPREAD - 1))).alias("_spread")
+    top = (top.withColumn("_spread", F.pmod(F.hash("user_id"), F.lit(RANK_SPREAD)))
+           .join(ranked.select("grank", "artist_id", spread), ["grank", "_spread"]))
     return rec.format_recommendations(top)
 
 

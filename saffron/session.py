@@ -10,6 +10,7 @@ folder, so nothing on a cluster lands on a machine-local disk.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -56,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="saffron-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)

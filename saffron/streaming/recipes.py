@@ -20,18 +20,10 @@ from pyspark.sql import functions as F
 from saffron.session import fresh_output
 from saffron.sources import recipes as src
 from saffron.sources.sinks import read_if_written
+from saffron.streaming.files import read_stream, start, table_files
 
 LINE_SCHEMA = "line_no bigint, line string"
 TABLE_COLUMNS = ["id", "name", "ts", "source", "line_no"]
-#: Matches this one name; a pattern reads a table stored as a folder of part files as well as one in a single file.
-RECIPE_FILES = "recipe_lines.parque[t]"
-
-
-def _source(spark: SparkSession, folder: str, files: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{files}")
 
 
 def _batch_writer(out: str):
@@ -50,15 +42,6 @@ def _batch_writer(out: str):
     return merge_batch
 
 
-def _start(writer, every: str | None, path: str | None = None):
-    """Start a stream: until caught up (then stop) when ``every`` is None, else every ``every``."""
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    query = writer.start(path) if path else writer.start()
-    if every is None:
-        query.awaitTermination()
-    return query
-
-
 def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "*.parquet",
                       files_per_batch: int | None = None, every: str | None = None):
     """Process the line files in folder ``source`` into ``out``; return the query.
@@ -70,9 +53,9 @@ def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "
     Progress is kept in ``out/_progress``: a later run only reads files that
     arrived since, and a batch cut short by a failure is replayed whole.
     """
-    stream = _source(spark, source, files, files_per_batch)
+    stream = read_stream(spark, source, files, LINE_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(_batch_writer(out)).option("checkpointLocation", f"{out}/_progress")
-    return _start(writer, every)
+    return start(writer, every)
 
 
 def recipe_table(spark: SparkSession, out: str) -> DataFrame:
@@ -92,7 +75,7 @@ def stream_recipe_ingest(spark: SparkSession, root: str, out: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Ingest ``recipe_lines`` under ``root`` as a stream and return the resulting id-keyed table."""
     out = out or fresh_output(spark, "recipe_stream")
-    run_recipe_ingest(spark, root, out, RECIPE_FILES, files_per_batch)
+    run_recipe_ingest(spark, root, out, table_files("recipe_lines"), files_per_batch)
     return recipe_table(spark, out)
 
 
@@ -102,19 +85,19 @@ def run_recipe_search(spark: SparkSession, source: str, out: str, pattern: str =
 
     Runs until caught up, or keeps running every ``every`` when given.
     """
-    stream = _source(spark, source, files, files_per_batch)
+    stream = read_stream(spark, source, files, LINE_SCHEMA, files_per_batch)
     matches = (
         src.classify_recipe_lines(stream)
         .filter((F.col("outcome") == src.PARSED) & F.col("record.name").like(pattern))
         .select("line_no", F.col("record.name").alias("name"))
     )
     writer = matches.writeStream.format("parquet").option("checkpointLocation", f"{out}/_progress")
-    return _start(writer, every, f"{out}/matches")
+    return start(writer, every, f"{out}/matches")
 
 
 def stream_recipe_search(spark: SparkSession, root: str, out: str | None = None, pattern: str = "%chicken%",
                          files_per_batch: int | None = None) -> DataFrame:
     """Continuously emit recipes whose name matches ``pattern``; returns everything emitted so far."""
     out = out or fresh_output(spark, "recipe_search")
-    run_recipe_search(spark, root, out, pattern, RECIPE_FILES, files_per_batch)
+    run_recipe_search(spark, root, out, pattern, table_files("recipe_lines"), files_per_batch)
     return spark.read.parquet(f"{out}/matches")
