@@ -18,17 +18,33 @@ from saffron.llm.words import range_hashes, row_of, word_hashes, word_spans
 from saffron.session import materialize
 
 RUN_WORDS = 25
-#: A sentence of this many words is a run of its own.
-LONG_SENTENCE = 50
+CLAUSE_WORDS = 8
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
+def _clause_ends(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Words that end a clause inside sentences of ``RUN_WORDS`` words or more; ``last`` holds the word after each sentence.
+
+    A quarter of all words, chosen by their hash, end one, so equal passages are
+    cut alike wherever they lie.  Without such a word it ends after ``CLAUSE_WORDS``.
+    """
+    lengths = np.diff(last, prepend=0)
+    long = np.repeat(lengths >= RUN_WORDS, lengths)
+    chosen = long & (hashes % np.uint64(4) == 0)
+    number, begins = np.arange(len(hashes)), np.zeros(len(hashes), np.int64)
+    begins[1:][chosen[:-1]] = number[1:][chosen[:-1]]
+    begins[last[:-1]] = last[:-1]
+    return chosen | (long & ((number - np.maximum.accumulate(begins)) % CLAUSE_WORDS == CLAUSE_WORDS - 1))
+
+
 def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, first byte, last byte and hash of the run that starts at each sentence.
 
     A sentence ends after a word that ends in ``.``, ``!`` or ``?``, at a line
-    end and at the text's end.  A run takes two sentences or more, until it has
-    ``RUN_WORDS`` words; where the text ends before that, there is none.
+    end and at the text's end.  Long ones are cut into clauses, which count as
+    sentences, so that a passage inside one is found too.  A run takes two
+    sentences or more, until it has ``RUN_WORDS`` words; where the text ends
+    before that, there is none.
     """
     hashes, first_words = word_hashes(data, offsets)
     starts, ends = word_spans(data, offsets)
@@ -39,11 +55,11 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     closes = _ENDS[data[ends - 1]]
     closes[:-1] |= (lines[starts[1:]] > lines[ends[:-1]]) | (row[1:] != row[:-1])
     closes[-1] = True
+    closes |= _clause_ends(hashes, np.flatnonzero(closes) + 1)
     last = np.flatnonzero(closes) + 1  # the word after each sentence
     first = np.concatenate([[0], last[:-1]])
     number = np.arange(len(first))
     until = np.maximum(np.searchsorted(last, first + RUN_WORDS), number + 1)
-    until[last - first >= LONG_SENTENCE] = number[last - first >= LONG_SENTENCE]
     inside = until < len(last)
     inside[inside] = row[first[until[inside]]] == row[first[inside]]
     first, final = first[inside], last[until[inside]]

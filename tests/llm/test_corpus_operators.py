@@ -90,6 +90,18 @@ def test_later_copies_of_passages_are_cut(spark):
     assert rows[1].split() == f"{own[2]} {own[3]}".split() and rows[2] == ""
 
 
+def test_passages_inside_texts_without_punctuation_are_found(spark):
+    rng = random.Random(12)
+    passages = [_passage(rng, 60) for _ in range(12)]
+    texts = [" ".join(_passage(rng, 30) + p + _passage(rng, 30)) for p in passages + passages] + ["la " * 70, "so " + "la " * 90, " ".join(_passage(rng, 200))]
+    rows = {r.doc_id: r.passages for r in sentence_dedup.repeated_passages(_documents(spark, texts)).collect()}
+    assert set(range(12, 24)) | {25} <= set(rows) <= set(range(12, 26))
+    for i in range(12, 24):
+        (found,) = rows[i]
+        cut = texts[i].encode()[found.start : found.end].decode().split()
+        assert len(cut) >= 25 and " ".join(cut) in " ".join(passages[i - 12])
+
+
 def test_best_inner_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 10)
