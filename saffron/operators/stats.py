@@ -64,15 +64,3 @@ def sampled_predicate_share(df: DataFrame, condition: Column, fraction: float =
         "sampled", "hits",
         (F.lit(float(scale)) * F.try_divide(F.col("hits"), F.col("sampled"))).alias("estimate"),
     )
-
-
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str = "n",
-                            rsd: float = 0.01) -> DataFrame:
-    """Approximate count of distinct ``value`` per ``key`` with HyperLogLog++.
-
-    Sketches merge map-side, so a hot key ships one sketch per partition
-    instead of its rows.  Each sketch is dense (kilobytes at a 1-2% error),
-    so this suits few keys with large counts; with many keys an exact
-    two-level distinct count ships less.
-    """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))

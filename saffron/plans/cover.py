@@ -22,6 +22,7 @@ DEFAULT_SEED = 7
 CLASSES = [float(c) for c in range(N_CLASSES)]
 PARTS = ("train", "validation", "test")
 PART_WEIGHTS = (0.8, 0.1, 0.1)
+REJECTED = "rejected"  # rows without a wilderness or soil flag, where a model cannot learn from them
 CATEGORICAL = {10: 4, 11: 40}
 TREE_GRID = trees.tree_grid(("gini", "entropy"), (1, 20), (10, 300))
 CATEGORICAL_GRID = trees.tree_grid(("gini", "entropy"), (10, 20, 30), (40, 300))
@@ -92,35 +93,29 @@ def split_cover(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Dat
 
 # ---------------------------------------------------------------- model inputs
 
-def _plain_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
-    rows = rows if rows is not None else parsed_cover_rows(spark, root)
-    tagged = sampling.split_dataset(rows, PART_WEIGHTS, PARTS, seed)
-    ex = trees.examples(tagged, 54, N_CLASSES, keep=("line_no", "split"))
-    return {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK) for p in PARTS}
+def _cached_parts(tagged: DataFrame, n_features: int, categorical: dict[int, int] | None = None) -> dict[str, DataFrame]:
+    """Labelled examples by part name, and ``all`` of them; they are cached once, so every part comes from one parse."""
+    examples = trees.examples(tagged, n_features, N_CLASSES, categorical, keep=("line_no", "split")).persist(StorageLevel.MEMORY_AND_DISK)
+    return {"all": examples} | {p: examples.filter(F.col("split") == p).drop("split") for p in (*PARTS, REJECTED)}
 
 
-def _valid_categories(df: DataFrame) -> F.Column:
-    return (F.col("features").getItem(10) >= 0) & (F.col("features").getItem(11) >= 0)
+def _release(parts: dict[str, DataFrame]) -> None:
+    parts["all"].unpersist()
 
 
-def _categorical_rows(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    collapsed = collapse_one_hot(rows) if rows is not None else collapsed_cover_rows(spark, root)
-    return collapsed.filter(_valid_categories(collapsed)), collapsed.filter(~_valid_categories(collapsed))
+def _plain_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    rows = rows if rows is not None else parsed_cover_rows(spark, root)
+    return _cached_parts(sampling.split_dataset(rows, PART_WEIGHTS, PARTS, seed), 54)
 
 
-def _categorical_parts(spark: SparkSession, root: str, seed: int,
-                       rows: DataFrame | None = None) -> tuple[dict[str, DataFrame], int]:
-    kept, rejected = _categorical_rows(spark, root, rows)
-    n_rejected = rejected.count()
-    tagged = sampling.split_dataset(kept, PART_WEIGHTS, PARTS, seed + 1)
-    ex = trees.examples(tagged, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
-    parts = {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK) for p in PARTS}
-    return parts, n_rejected
+def _valid_categories() -> F.Column:
+    return (F.col("features").getItem(10) >= 0) & (F.col("features").getItem(11) >= 0)
 
 
-def _release(parts: dict[str, DataFrame]) -> None:
-    for df in parts.values():
-        df.unpersist()
+def _categorical_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    collapsed = collapse_one_hot(rows) if rows is not None else collapsed_cover_rows(spark, root)
+    tagged = sampling.split_dataset(collapsed, PART_WEIGHTS, PARTS, seed + 1)
+    return _cached_parts(tagged.withColumn("split", F.when(_valid_categories(), F.col("split")).otherwise(REJECTED)), 12, CATEGORICAL)
 
 
 # ---------------------------------------------------------------- reports
@@ -152,8 +147,9 @@ def tune_tree(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, grid=Non
 
 def tune_categorical_tree(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, grid=None) -> DataFrame:
     """Train and validation accuracy of trees on the twelve collapsed features with categorical declarations."""
-    parts, n_rejected = _categorical_parts(spark, root, seed)
+    parts = _categorical_parts(spark, root, seed)
     try:
+        n_rejected = parts[REJECTED].count()
         ranked = trees.tune_tree(parts["train"], parts["validation"], grid or CATEGORICAL_GRID,
                                  with_train_accuracy=True, seed=seed)
     finally:
@@ -173,7 +169,7 @@ def _refits(spark: SparkSession, root: str, seed: int) -> list[tuple]:
         plain_fit = trees.score_accuracy(plain.transform(fit_rows))
     finally:
         _release(parts)
-    cparts, _ = _categorical_parts(spark, root, seed)
+    cparts = _categorical_parts(spark, root, seed)
     try:
         cat = trees.fit_tree(cparts["train"].unionByName(cparts["validation"]), *CATEGORICAL_REFIT, seed=seed)
         cat_test = trees.score_accuracy(cat.transform(cparts["test"]))
@@ -192,10 +188,8 @@ def _forest_parts(spark: SparkSession, root: str, seed: int, rows: DataFrame | N
     collapsed = collapse_one_hot(rows) if rows is not None else collapsed_cover_rows(spark, root)
     tagged = sampling.split_dataset(collapsed, (0.9, 0.1), ("train", "validation"), seed + 2)
     # rows without a wilderness or soil flag cannot train the forest, but are scored like any other
-    tagged = tagged.filter((F.col("split") == "validation") | _valid_categories(tagged))
-    ex = trees.examples(tagged, 12, N_CLASSES, CATEGORICAL, keep=("line_no", "split"))
-    return {p: ex.filter(F.col("split") == p).drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-            for p in ("train", "validation")}
+    usable = (F.col("split") == "validation") | _valid_categories()
+    return _cached_parts(tagged.withColumn("split", F.when(usable, F.col("split")).otherwise(REJECTED)), 12, CATEGORICAL)
 
 
 def _fit_forest(parts: dict[str, DataFrame], seed: int):
@@ -256,7 +250,7 @@ def tree_evaluation(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
             rows_.append(("refit", *PLAIN_REFIT, trees.score_accuracy(refit.transform(parts["test"]))))
         finally:
             _release(parts)
-        cparts, _ = _categorical_parts(spark, root, seed, parsed)
+        cparts = _categorical_parts(spark, root, seed, parsed)
         try:
             cgrid = trees.tune_tree(cparts["train"], cparts["validation"], CATEGORICAL_GRID,
                                     seed=seed).orderBy("trial").collect()
