@@ -34,6 +34,7 @@ ENCODINGS = [
     ("^[A-Z2-7]+$", ["234567", _UPPER]),
     ("^[0-9a-z]+$", [_DIGITS, _LOWER]),
     ("^[0-9A-Z]+$", [_DIGITS, _UPPER]),
+    ("^[0-9A-Za-z]+$", [_DIGITS, _LOWER, _UPPER]),
     ("^", [_DIGITS, _LOWER, _UPPER, "+/"]),
 ]
 

@@ -105,6 +105,14 @@ def test_secrets_are_found_and_masked(spark):
     assert secrets.find_secrets(_documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_random_strings_of_letters_and_digits_are_secrets(spark):
+    # Made-up keys.
+    rng = random.Random(21)
+    texts = ["use " + "".join(rng.choices(string.ascii_letters + string.digits, k=800)) for _ in range(20)]
+    found = [[(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(_documents(spark, texts)).collect()]
+    assert found.count([("random", 4, 804)]) >= 17
+
+
 def test_licences_are_matched_by_dice(spark):
     mit = next(t for name, t in licenses.TEMPLATES if name == "MIT" and len(t) > 500)
     texts = [mit.upper() + " A few more words.", "Fine. Released under the MIT licence.\nReleased under the MIT License!", "Licensed under a tree.", None, "", "MIT"]
