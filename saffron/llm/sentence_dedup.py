@@ -38,13 +38,14 @@ def _clause_ends(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte, last byte and hash of the run that starts at each sentence.
+    """Row, first byte, last byte and hash of the runs that start or end at each sentence, in row order.
 
     A sentence ends after a word that ends in ``.``, ``!`` or ``?``, at a line
     end and at the text's end.  Long ones are cut into clauses, which count as
     sentences, so that a passage inside one is found too.  A run takes two
-    sentences or more, until it has ``RUN_WORDS`` words; where the text ends
-    before that, there is none.
+    sentences or more, until it has ``RUN_WORDS`` words; where the text's border
+    comes before that, there is none.  Runs in both directions cover a repeated
+    passage up to its first and its last sentence.
     """
     hashes, first_words = word_hashes(data, offsets)
     starts, ends = word_spans(data, offsets)
@@ -60,9 +61,15 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     first = np.concatenate([[0], last[:-1]])
     number = np.arange(len(first))
     until = np.maximum(np.searchsorted(last, first + RUN_WORDS), number + 1)
-    inside = until < len(last)
-    inside[inside] = row[first[until[inside]]] == row[first[inside]]
-    first, final = first[inside], last[until[inside]]
+    since = np.minimum(np.searchsorted(first, last - RUN_WORDS, "right") - 1, number - 1)
+    back = since >= 0
+    back[back] = until[since[back]] != number[back]  # else the run that starts there is the same
+    begin, end = np.concatenate([number, since[back]]), np.concatenate([until, number[back]])
+    inside = end < len(last)
+    inside[inside] = row[first[end[inside]]] == row[first[begin[inside]]]
+    begin, end = begin[inside], end[inside]
+    order = np.argsort(begin, kind="stable")
+    first, final = first[begin[order]], last[end[order]]
     return row[first], starts[first], ends[final - 1], range_hashes(hashes, first, final)
 
 

@@ -90,6 +90,16 @@ def test_later_copies_of_passages_are_cut(spark):
     assert rows[1].split() == f"{own[2]} {own[3]}".split() and rows[2] == ""
 
 
+def test_repeated_passages_are_cut_up_to_their_last_sentence(spark):
+    rng = random.Random(7)
+    sentence = lambda n: " ".join(_passage(rng, n)).capitalize() + "."
+    passage = " ".join(sentence(n) for n in (20, 12, 17, 8, 9))
+    own = [sentence(15) for _ in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", passage]
+    rows = {r.doc_id: r.text for r in sentence_dedup.without_repeated_passages(_documents(spark, texts)).collect()}
+    assert rows[0] == texts[0] and rows[1].split() == f"{own[2]} {own[3]}".split() and rows[2] == ""
+
+
 def test_passages_inside_texts_without_punctuation_are_found(spark):
     rng = random.Random(12)
     passages = [_passage(rng, 60) for _ in range(12)]
