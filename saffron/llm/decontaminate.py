@@ -4,8 +4,9 @@ Seeds are hashes of ten-word windows in which fixed masks ignore some
 positions, so a replaced word spoils only the seeds that look at it (spaced
 seeds, Ma, Tromp & Li 2002).  Documents are checked against a bitmap of the
 benchmark's seeds where they are read; only windows that pass are joined with
-the benchmark.  Hits of one document and item on one alignment are put
-together, and the overlap counts if enough aligned words are proven equal.
+the benchmark.  Seeds only find how a document and an item are aligned: the
+words themselves are then compared along the whole item, and the overlap is the
+stretch with the most equal words among those with a large enough share of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from saffron.llm.batches import append_columns, text_chunks
 from saffron.llm.bitmaps import key_bitmap, may_hold
 from saffron.llm.words import NON_WORD, mix, row_of, word_hashes
+from saffron.session import materialize
 
 MASKS = ["1110110101", "1101011011", "1011101101"]
 SPAN = 10
@@ -47,6 +49,37 @@ def _seeds(texts: pa.Array, passes=None) -> list:
     return [out]
 
 
+def _words(texts: pa.Array, wanted: np.ndarray | None = None) -> list:
+    """The word hashes of each text, or of those ``wanted`` (null for the others)."""
+    out: list[np.ndarray | None] = []
+    for data, offsets in text_chunks(texts):
+        some = np.ones(len(offsets) - 1, bool) if wanted is None else wanted[len(out) : len(out) + len(offsets) - 1]
+        if some.any():
+            hashes, starts = word_hashes(data, offsets, NON_WORD)
+            out += [hashes[starts[i] : starts[i + 1]].view(np.int64) if x else None for i, x in enumerate(some)]
+        else:
+            out += [None] * len(some)
+    return [out]
+
+
+def best_stretch(equal: np.ndarray, least_words: int, least_share: float) -> tuple[int, int, int] | None:
+    """Start, end and equal words of the stretch with the most equal words; ``equal`` holds their places in order.
+
+    A stretch starts and ends with an equal word, has at least ``least_words`` of
+    them, and they make up ``least_share`` of it.  The earliest wins ties.
+    """
+    if len(equal) < max(least_words, 1):
+        return None
+    number = np.arange(len(equal))
+    # number[j] + 1 - number[i] >= share * (equal[j] + 1 - equal[i]), with one side for each end
+    ends, starts = number + 1 - least_share * (equal + 1), number - least_share * equal
+    reachable = np.maximum.accumulate(ends[::-1])[::-1]  # the best end from here on; it never rises
+    last = len(equal) - 1 - np.searchsorted(reachable[::-1], starts - 1e-9)
+    counts = last - number + 1
+    i = int(np.argmax(counts))
+    return (int(equal[i]), int(equal[last[i]]) + 1, int(counts[i])) if counts[i] >= least_words else None
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                        text: str = "text", least_words: int = 10, least_share: float = 0.6) -> DataFrame:
     """Document and benchmark item pairs that share a passage, with its place in the document.
@@ -62,16 +95,30 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     bitmap = documents.sparkSession.sparkContext.broadcast(key_bitmap(seeds, "seed"))
     hits = (append_columns(documents, [text], lambda texts: _seeds(texts, lambda s: may_hold(bitmap.value, s)), f"seeds {SEED}", [key])
             .select(key, F.inline("seeds")))
-    offsets = F.array(*[F.array(*map(F.lit, positions)) for positions in OFFSETS])
-    aligned = (hits.join(seeds.withColumnRenamed("position", "at"), ["seed", "mask"])
-               .select(key, item, (F.col("position") - F.col("at")).alias("shift"), "position", F.explode(offsets[F.col("mask")]).alias("step"))
-               .groupBy(key, item, "shift").agg(F.array_sort(F.collect_set(F.col("position") + F.col("step"))).alias("equal")))
-    overlap = F.struct(F.size("equal").alias("equal_words"), (-F.get("equal", F.lit(0))).alias("first"),
-                       (F.element_at("equal", -1) + 1).alias("end_word"))
-    stretch = F.col("best.end_word") + F.col("best.first")
-    return (aligned.select(key, item, overlap.alias("best"))
-            .filter((F.col("best.equal_words") >= least_words) & (F.col("best.equal_words") >= least_share * stretch))
-            .groupBy(key, item).agg(F.max("best").alias("best"))
+    aligned = materialize(hits.join(seeds.withColumnRenamed("position", "at"), ["seed", "mask"])
+                          .select(key, item, (F.col("position") - F.col("at")).alias("shift")).distinct(), "benchmark-alignments")
+    hashed = F.xxhash64(key)
+    keys = documents.sparkSession.sparkContext.broadcast(key_bitmap(aligned.select(hashed.alias("hash")).distinct(), "hash"))
+    chosen = lambda texts, hashes: _words(texts, may_hold(keys.value, np.asarray(hashes).view(np.uint64)))
+    words = (append_columns(documents.select(F.col(key).alias("__key"), text, hashed.alias("__hash")), [text, "__hash"], chosen, "words array<bigint>", ["__key"])
+             .filter("words is not null"))
+    item_words = append_columns(items, [text], _words, "item_words array<bigint>", [item]).withColumnRenamed(item, "__item")
+
+    def compare(shifts: pa.Array, parts: pa.Array, wholes: pa.Array) -> list:
+        out = []
+        for shift, part, whole in zip(shifts.to_pylist(), parts, wholes):
+            part, whole = np.asarray(part.values), np.asarray(whole.values)[max(-shift, 0) :]
+            n = min(len(part), len(whole))
+            found = best_stretch(np.flatnonzero(part[:n] == whole[:n]), least_words, least_share)
+            start = max(shift, 0)
+            out.append(found and {"equal_words": found[2], "first": -(start + found[0]), "end_word": start + found[1]})
+        return [out]
+
+    # only the part of a document that lies along the item goes on from the joins
+    along = (aligned.join(item_words, F.col(item).eqNullSafe(F.col("__item"))).join(words, F.col(key).eqNullSafe(F.col("__key")))
+             .select(key, item, "shift", "item_words", F.slice("words", (F.greatest("shift", F.lit(0)) + 1).cast("int"), F.size("item_words")).alias("part")))
+    return (append_columns(along, ["shift", "part", "item_words"], compare, "best struct<equal_words int, first int, end_word int>", [key, item])
+            .filter("best is not null").groupBy(key, item).agg(F.max("best").alias("best"))
             .select(key, item, (-F.col("best.first")).alias("start_word"), "best.end_word", "best.equal_words"))
 
 

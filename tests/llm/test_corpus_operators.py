@@ -79,6 +79,18 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.benchmark_overlaps(_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_words_between_seeds_count_towards_an_overlap(spark):
+    rng = random.Random(14)
+    items = [_passage(rng, 200) for _ in range(20)]
+    texts = [" ".join(_passage(rng, 20) + [f"new{rng.randrange(10**9)}" if rng.random() < 0.3 else w for w in item]) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    rows = decontaminate.benchmark_overlaps(_documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(20)}
+    for r in rows:
+        equal = sum(a == b for a, b in zip(texts[r.doc_id].split()[r.start_word : r.end_word], items[r.item_id][r.start_word - 20 :]))
+        assert r.equal_words == equal >= 0.6 * (r.end_word - r.start_word)
+
+
 def test_later_copies_of_passages_are_cut(spark):
     rng = random.Random(6)
     sentence = lambda: " ".join(_passage(rng, 15)).capitalize() + "."
