@@ -91,6 +91,24 @@ def test_words_between_seeds_count_towards_an_overlap(spark):
         assert r.equal_words == equal >= 0.6 * (r.end_word - r.start_word)
 
 
+def test_a_rewritten_middle_does_not_hide_verbatim_ends(spark):
+    item = _passage(random.Random(15), 90)
+    text = " ".join(item[:25] + [f"new{i}" for i in range(40)] + item[65:])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    (row,) = decontaminate.benchmark_overlaps(_documents(spark, [text]), benchmark).collect()
+    assert row.equal_words >= 25 and row.start_word == 0
+
+
+def test_the_best_stretch_equals_trying_all():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        equal = np.flatnonzero(rng.random(40) < rng.random())
+        fits = [(j - i + 1, -equal[i], equal[j] + 1) for i in range(len(equal)) for j in range(i, len(equal))
+                if j - i + 1 >= 5 and 10 * (j - i + 1) >= 6 * (equal[j] + 1 - equal[i])]
+        want = max(fits, default=None)
+        assert decontaminate.best_stretch(equal, 5, 0.6) == (want and (-want[1], want[2], want[0]))
+
+
 def test_later_copies_of_passages_are_cut(spark):
     rng = random.Random(6)
     sentence = lambda: " ".join(_passage(rng, 15)).capitalize() + "."
