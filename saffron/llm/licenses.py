@@ -4,12 +4,15 @@ A passage is compared with licence templates by the Dice coefficient of their
 word bigrams: twice the shared bigrams over the bigrams of both.  A score of t
 needs sizes within a factor of (2 - t) / t of each other, so most passages
 have no template to be compared with.  Passages are single sentences, lines
-and, for licence files, the whole text.  Everything is built from column
-expressions.
+and, for licence files, the whole text; and windows of words as long as a
+template or up to half as long again, which run across sentence and line ends.
+Shorter windows would match a notice without the version at its end.
+Everything is built from column expressions.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -66,12 +69,56 @@ def _bigrams(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _window_matches(documents: DataFrame, key: str, text: str, templates: list[tuple[str, str]], anchored: str, least: float) -> DataFrame:
+    """``(key, best)`` for each place where a window of words scores ``least``; of overlapping windows the best counts."""
+    known = []
+    for name, template in templates:
+        grams, length = template_bigrams(template), len(re.findall("[a-z0-9]+", template.lower())) - 1
+        if grams:
+            # a window that scores `least` shares so many bigrams with the template
+            needed = max(1, math.ceil(len(grams) * least / (2 - least) - 1e-9))
+            lengths = sorted({int(length * longer) for longer in (1, 1.2, 1.5)})
+            known.append(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams"), F.lit(needed).alias("needed"),
+                                  F.array(*map(F.lit, lengths)).alias("lengths"), F.lit(lengths[-1]).alias("longest")))
+    every = sorted({g for _, template in templates for g in template_bigrams(template)})
+    words = F.col("words")
+    in_order = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))
+    hits = F.filter(F.transform("grams", lambda g, i: F.struct(i.alias("at"), g.alias("gram"))), lambda h: h.gram.isin(every))
+    held = F.filter(F.array(*known), lambda t: F.size(F.array_intersect(t.grams, F.col("hits.gram"))) >= t.needed)
+    near = F.transform(F.filter("hits", lambda h: F.array_contains(F.col("t.grams"), h.gram)), lambda h: h.at)
+    # windows start at a shared bigram and are scored only where enough of them lie close together
+    dense = F.filter(F.transform("near", lambda at, i: F.struct(at.alias("at"), F.get("near", i + F.col("t.needed") - 1).alias("until"))),
+                     lambda s: s.until < s.at + F.col("t.longest"))
+
+    def window(at: Column, length: Column) -> Column:
+        grams = F.slice("grams", at + 1, length)
+        score = 2 * F.size(F.array_intersect(F.col("t.grams"), grams)) / (F.size("t.grams") + F.size(F.array_distinct(grams)))
+        return F.struct(at.alias("start"), (at + length).alias("end"), F.struct(score.alias("dice"), F.col("t.license").alias("license")).alias("best"))
+
+    scored = F.flatten(F.transform("dense", lambda s: F.transform(F.col("t.lengths"), lambda length: window(s.at, length))))
+    found = (documents.select(key, F.lower(f"`{text}`").alias("text")).filter(F.col("text").rlike(anchored))
+             .select(key, F.monotonically_increasing_id().alias("row"), F.split(F.trim(F.regexp_replace("text", "[^a-z0-9]+", " ")), " ").alias("words"))
+             .filter(F.size("words") > 1).select(key, "row", in_order.alias("grams")).withColumn("hits", hits)
+             .select(key, "row", "grams", "hits", F.explode(held).alias("t")).withColumn("near", near).withColumn("dense", dense)
+             .select(key, "row", F.explode(scored).alias("w")).filter(F.col("w.best.dice") >= least)
+             .groupBy(key, "row").agg(F.array_sort(F.collect_set("w")).alias("windows")))
+
+    def place(done: Column, w: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        return (F.when((F.size(done) == 0) | (w.start >= last.end), F.concat(done, F.array(w)))
+                .when(w.best > last.best, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(w))).otherwise(done))
+
+    places = F.aggregate("windows", F.slice("windows", 1, 0), place)
+    return found.select(key, F.explode(places).alias("w")).select(key, F.col("w.best").alias("best"))
+
+
 def license_matches(documents: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None,
                     least: float = LEAST_DICE) -> DataFrame:
     """``(key, license, dice, passages)``: each licence that a document names or contains, with its best score.
 
     ``passages`` counts the passages whose best template is of that licence
-    (equal scores: the name that sorts last).  Null and empty texts, and
+    (equal scores: the name that sorts last): sentences, lines and whole texts,
+    or places found by windows, whichever are more.  Null and empty texts, and
     passages of one word, match nothing.  Rows that share a key count as one
     document.
     """
@@ -99,5 +146,8 @@ def license_matches(documents: DataFrame, key: str = "doc_id", text: str = "text
     sized = F.filter(table, lambda t: (F.size(t.grams) <= F.size("grams") * reach) & (F.size(t.grams) * reach >= F.size("grams")))
     score = lambda t: 2 * F.size(F.array_intersect(t.grams, "grams")) / (F.size(t.grams) + F.size("grams"))
     best = F.array_max(F.transform(sized, lambda t: F.struct(score(t).alias("dice"), t.license.alias("license"))))
-    return (rows.select(key, best.alias("best")).filter(F.col("best.dice") >= least)
-            .groupBy(key, F.col("best.license").alias("license")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages")))
+    windows = _window_matches(documents, key, text, TEMPLATES if templates is None else templates, anchored, least)
+    return (rows.select(key, best.alias("best"), F.lit(False).alias("window")).filter(F.col("best.dice") >= least)
+            .unionByName(windows.withColumn("window", F.lit(True)))
+            .groupBy(key, F.col("best.license").alias("license"))
+            .agg(F.max("best.dice").alias("dice"), F.greatest(F.count_if("window"), F.count_if(~F.col("window"))).alias("passages")))

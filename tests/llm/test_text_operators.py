@@ -3,6 +3,7 @@
 import os
 import random
 import string
+import textwrap
 
 import numpy as np
 import pytest
@@ -121,3 +122,13 @@ def test_licences_are_matched_by_dice(spark):
     shared, sizes = len({"a b", "b c"} & {"a b", "b d"}), 4
     pair = licenses.license_matches(_documents(spark, ["a b d"]), templates=[("T", "a b c")], least=0.5).collect()
     assert pair[0].dice == 2 * shared / sizes
+
+
+def test_licence_texts_inside_longer_documents_are_found(spark):
+    long = {name: t for name, t in licenses.TEMPLATES if len(t) > 130 and name in ("MIT", "ISC", "BSD")}
+    wrapped = {name: "\n * ".join(textwrap.wrap(" ".join(t.split()), 75)) for name, t in long.items()}
+    other = " ".join(f"word{i}" for i in range(300))
+    texts = [f"{other}.\n{t}\n{other}" for t in wrapped.values()] + [f"{other} {wrapped['MIT']} {other} {wrapped['MIT']} {wrapped['ISC']}",
+             f"{other} licensed under the Apache License, Version 1.1 {other}"]
+    rows = {(r.doc_id, r.license): (r.dice, r.passages) for r in licenses.license_matches(_documents(spark, texts)).collect()}
+    assert rows == {(i, name): (1, 1) for i, name in enumerate(wrapped)} | {(3, "MIT"): (1, 2), (3, "ISC"): (1, 1)}
