@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline on small made-up tables with odd rows, and the whole chain."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from saffron.llm import bpe, queries
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORDS = [f"word{i}" for i in range(300)]
@@ -83,3 +85,11 @@ def test_the_whole_chain(spark, tables):
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, tables).collect()}
     assert {1, 2, 3, 503, 506, None} <= set(rows) and not set(rows) & {500, 501, 502, 1000, 1001}
     assert len(np.frombuffer(rows[506].token_ids, "<u4")) == rows[506].n_tokens >= 60000
+
+
+def test_encoded_documents_have_a_digest_of_their_decoded_text(spark):
+    docs = spark.createDataFrame([(1, "the sea was calm")], "doc_id bigint, text string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    (row,) = bpe.decode_ids(encoded, queries.tokenizer_file("word_bpe_49k.json")).collect()
+    assert row.decoded.replace(" ", "").split("</w>") == ["the", "sea", "was", "calm", ""]
+    assert row.decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
