@@ -156,6 +156,18 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text: str = "text",
     return append_columns(documents, [text], encode, "token_ids binary", keep)
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``encode_texts`` with ``decoded`` beside the ids, from one pass, so each task holds the vocabulary once."""
+    shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary_file(tokenizer_path))
+
+    def both(texts: pa.Array) -> list:
+        codec = _codec(shared.value)
+        packed = [codec.encode(t.as_py() or "") for t in texts]
+        return [packed, pa.array(map(codec.decode, packed), pa.binary()).cast(pa.string())]
+
+    return append_columns(documents, [text], both, "token_ids binary, decoded string", keep)
+
+
 def decode_ids(encoded: DataFrame, tokenizer_path: str, keep: list[str] | None = None, name: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ``token_ids`` stand for: the tokens' strings, separated by spaces."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary_file(tokenizer_path))

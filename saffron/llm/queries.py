@@ -49,8 +49,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded, as a token count and digests of the ids and of the decoded text."""
     path = tokenizer_file("word_bpe_49k.json")
-    encoded = bpe.encode_texts(read_table(spark, root, "documents"), path, keep=["doc_id"])
-    return bpe.decode_ids(encoded, path).select(
+    return bpe.encode_and_decode(read_table(spark, root, "documents"), path, keep=["doc_id"]).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
