@@ -42,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document's token ids, packed as little-endian 32-bit integers, their number, and a digest of the text they decode to."""
     path = queries.tokenizer_file("word_bpe_49k.json")
-    encoded = bpe.encode_texts(docs, path, keep=[c for c in docs.columns if c != "text"])
-    return (bpe.decode_ids(encoded, path).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
+    return (bpe.encode_and_decode(docs, path, keep=[c for c in docs.columns if c != "text"])
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
             .withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded"))
 
 
