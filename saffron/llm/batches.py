@@ -6,12 +6,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 CHUNK_BYTES = 1 << 21
+BATCH_BYTES, BATCH_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let long texts end an Arrow batch early, so memory does not grow with their length; a session's own limit stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def append_columns(df: DataFrame, inputs: list[str], compute: Callable[..., list], schema: str,
@@ -22,6 +29,7 @@ def append_columns(df: DataFrame, inputs: list[str], compute: Callable[..., list
     leaving out the text saves sending it back to the JVM).  An input column
     named like a new one is replaced by it.
     """
+    bound_batches(df.sparkSession)
     new = T._parse_datatype_string(schema)
     names = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     sent = [*names, *[c for c in inputs if c not in names]]
@@ -38,6 +46,12 @@ def append_columns(df: DataFrame, inputs: list[str], compute: Callable[..., list
             .mapInArrow(run, T.StructType([df.schema[c] for c in names] + new.fields)))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, end to end."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and where each text starts; null reads as empty."""
     column = column.cast(pa.large_string()).fill_null("")

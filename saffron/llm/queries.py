@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, decontaminate, language, licenses, ngram_join, quality, secrets, sentence_dedup, token_counts, vector_search
+from saffron.llm import bpe, collocations, decontaminate, exact_dedup, language, licenses, ngram_join, periodic_runs, quality, secrets, sentence_dedup, token_counts, vector_search
 from saffron.session import table_path
 
 
@@ -99,3 +99,24 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document names or contains."""
     return licenses.license_matches(read_table(spark, root, "documents"))
+
+
+def identical_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of identical texts; the row with the largest id stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, root, "documents"), keep="largest")
+
+
+def word_run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's number of runs, its longest run, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(documents, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return (found.withColumns({"n_runs": F.size("runs").cast("bigint"), "longest": longest})
+            .select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts seldom occur apart."""
+    return collocations.collocations(read_table(spark, root, "documents"))

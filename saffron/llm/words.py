@@ -14,6 +14,7 @@ NON_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT_CODES = _CODES.copy()
 _CODES[65:91] = _CODES[97:123]  # A-Z hash like a-z
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -54,6 +55,11 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span; unlike in ``word_hashes``, upper and lower case differ."""
+    return range_hashes(_EXACT_CODES[data], starts, ends)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word (A-Z lower-cased), and where each text's words start in that array."""
     starts, ends = word_spans(data, offsets, separators)
