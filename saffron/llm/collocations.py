@@ -34,7 +34,7 @@ PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD_BREAKS = b" \t"
 #: Edges are dealt out in 2^16 slots by a hash; several slots, or a part of one, make a task's share.
 SLOT_BITS = 16
-SHARE_WINDOWS = 1_000_000
+SHARE_WINDOWS = 500_000
 
 
 class Windows:
@@ -80,7 +80,7 @@ def _text_windows(batch: pa.RecordBatch, names: dict[str, int]) -> Iterator[Wind
     """Windows of the batch's texts in chunks; ``names`` numbers the languages seen."""
     languages = np.array([names.setdefault(lang, len(names)) for lang in batch.column(1).to_pylist()], np.int64)
     salts, first = np.array([zlib.crc32(name.encode()) for name in names], np.uint64), 0
-    for data, offsets in text_chunks(batch.column(0), 1 << 22):
+    for data, offsets in text_chunks(batch.column(0)):
         yield Windows(data, offsets, languages[first : first + len(offsets) - 1], salts)
         first += len(offsets) - 1
 
