@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 BATCH_BYTES, BATCH_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -21,6 +22,14 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Return freed memory to the machine: a worker outlives its task, and what it keeps is missing in the next one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def append_columns(df: DataFrame, inputs: list[str], compute: Callable[..., list], schema: str,
                    keep: list[str] | None = None) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``compute`` derives from each batch of the ``inputs`` columns.
@@ -41,6 +50,7 @@ def append_columns(df: DataFrame, inputs: list[str], compute: Callable[..., list
             made = [column if isinstance(column, pa.Array) else pa.array(column, kind)
                     for column, kind in zip(compute(*[batch.column(i) for i in positions]), types)]
             yield pa.RecordBatch.from_arrays(batch.columns[: len(names)] + made, [*names, *new.names])
+        release_memory()
 
     return (df.select(*[F.col(f"`{c}`") for c in sent])
             .mapInArrow(run, T.StructType([df.schema[c] for c in names] + new.fields)))

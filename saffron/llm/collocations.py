@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saffron.llm.batches import bound_batches, ranges, text_chunks
+from saffron.llm.batches import bound_batches, ranges, release_memory, text_chunks
 from saffron.llm.words import mix, row_of, span_hashes, word_spans
 from saffron.session import materialize
 
@@ -154,6 +154,7 @@ def _paths(texts: DataFrame, share: np.ndarray, parts: np.ndarray) -> DataFrame:
                     pa.array(to[heads[groups]], pa.int64()), pa.array([spoken[i] for i in w.language[heads[groups]]], pa.string()),
                     pa.BinaryArray.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(np.append(0, ends)[cuts].astype(np.int32)), pa.py_buffer(text)]),
                     lists(edges), lists(weight[heads])], ["share", "lang", "paths", "edges", "weights"])
+        release_memory()
 
     return texts.mapInArrow(run, "share bigint, lang string, paths binary, edges array<int>, weights array<int>")
 
@@ -226,6 +227,8 @@ def _sequence_counts(paths: DataFrame, split: np.ndarray, least: int) -> DataFra
                     held[j].append(np.asarray(lists[j][i].values))
         if held[0]:
             yield count(key, *held)
+        held = ([], [], [])
+        release_memory()
 
     return paths.repartition("share").sortWithinPartitions("share", "lang").mapInArrow(run, "lang string, phrase string, words int, count bigint")
 

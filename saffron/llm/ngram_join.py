@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saffron.llm.batches import append_columns, text_chunks
+from saffron.llm.batches import append_columns, release_memory, text_chunks
 from saffron.llm.components import connected_components
 from saffron.llm.words import mix, word_hashes
 from saffron.session import materialize
@@ -61,6 +61,7 @@ def bucket_counts(documents: DataFrame, text: str, n: int) -> np.ndarray:
         for batch in batches:
             for grams in ngram_sets(batch.column(0), n):
                 np.add.at(total, grams >> np.uint64(64 - ORDER_BITS), 1)
+        release_memory()
         if total.any():
             yield pa.RecordBatch.from_pydict({"part": np.arange(ORDER_PARTS, dtype=np.int32), "counts": [p.tobytes() for p in total.reshape(-1, size)]})
 
@@ -146,6 +147,7 @@ def _cluster_links(members: DataFrame, n: int, percent: int) -> DataFrame:
                 rows.append((node, text))
         if rows:
             yield links(rows)
+        release_memory()
 
     return members.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a bigint, b bigint")
 
