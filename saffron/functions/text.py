@@ -33,7 +33,7 @@ def jvm_split(c, sep: str = " ") -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    stripped = F.rtrim(c) if sep == " " else F.regexp_replace(c, f"(?:{quoted})+$", "")
+    stripped = F.rtrim(c) if sep == " " else F.regexp_replace(c, rf"(?:{quoted})+\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -43,7 +43,7 @@ def jvm_split(c, sep: str = " ") -> Column:
 
 def strip_control(c) -> Column:
     """Remove characters of code point 32 or less (spaces, tabs, CR, ...) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strict_int(c) -> Column:

@@ -246,3 +246,19 @@ def test_the_forest_scores_every_validation_row(spark, small_root):
     split = sampling.split_dataset(cover.collapsed_cover_rows(spark, small_root), (0.9, 0.1), ("train", "validation"), 9)
     assert parts["validation"].count() == split.filter("split = 'validation'").count()
     assert split.filter("split = 'train'").count() - parts["train"].count() < 20
+
+
+@pytest.mark.parametrize(("artists", "params"), [(30, recommend.FINAL_PARAMS), (8, recommend.FIRST_PARAMS)])
+def test_users_and_artists_with_only_zero_counts_have_zero_factors(spark, scratch, artists, params):
+    # made-up plays: user 99 and artist 200 have zero counts only, and there are fewer artists than factors
+    rows = [(u, a, 1 + (u * a) % 5) for u in range(1, 25) for a in range(1, artists + 1) if (u + a) % 3]
+    rows += [(99, a, 0) for a in (3, 4)] + [(5, 200, 0), (5, 6, 0)]
+    plays = spark.createDataFrame(rows, "user_id int, artist_id int, play_count int")
+    model = recommend.fit_implicit_als(plays, seed=1, **params)
+    factors = {(r.side, r.id): r.factors for r in recommend.latent_factors(model).collect()}
+    assert len(factors) == 25 + artists + 1
+    assert set(factors["user", 99]) == set(factors["artist", 200]) == {0.0} and any(factors["user", 5])
+    recommend.save_model(model, f"{scratch}/model")
+    for fitted in (model, recommend.load_model(f"{scratch}/model")):
+        best = recommend.recommend_for_all(fitted).filter("user_id = 99").orderBy("rank").collect()
+        assert [(r.artist_id, r.score) for r in best] == [(a, 0.0) for a in range(1, 6)]

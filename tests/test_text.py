@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from saffron.functions.text import char_bigrams, hash_bucket, jvm_split
+from saffron.functions.text import char_bigrams, hash_bucket, jvm_split, strip_control
 from saffron.operators import text
 from saffron.sources.sinks import write_pairs_text
 
@@ -82,3 +82,9 @@ def test_read_lines_splits_every_line_ending(spark, scratch):
     with open(path, "wb") as fh:
         fh.write(b"a\r\n\nb\rc")
     assert [r["value"] for r in read_lines(spark, path).collect()] == ["a", "", "b", "c"]
+
+
+def test_only_the_very_end_is_trimmed(spark):
+    texts = [" a \u2028", "a \u0085", " a\n", "\ta \r\n", "a \u2028 "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_control("t").alias("t")).collect()
+    assert [r.t for r in rows] == ["a \u2028", "a \u0085", "a", "a", "a \u2028"]
