@@ -68,6 +68,18 @@ SELECT id, name, ts, source, line_no FROM (
   FROM clean WHERE id IS NOT NULL
 ) WHERE r = 1"""
 
+_FIELDS = sorted(["name", "ingredients", "url", "image", "cookTime", "source", "recipeYield", "datePublished", "prepTime", "description"])
+
+RECIPE_VERSIONS_SQL = _with(PARSED) + f"""
+, compared AS (
+  SELECT *, row_number() OVER sent AS place,
+         list_filter([{", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER sent THEN '{f}' END" for f in _FIELDS)}], lambda x: x IS NOT NULL) AS fields
+  FROM clean WHERE id IS NOT NULL WINDOW sent AS (PARTITION BY id ORDER BY ts NULLS FIRST, line_no)
+)
+SELECT id, CAST(row_number() OVER version AS INTEGER) AS version, line_no, ts AS valid_from, lead(ts) OVER version AS valid_to,
+       CASE WHEN place = 1 THEN []::VARCHAR[] ELSE fields END AS changed
+FROM compared WHERE place = 1 OR len(fields) > 0 WINDOW version AS (PARTITION BY id ORDER BY ts NULLS FIRST, line_no)"""
+
 CHICKEN_NAMES_SQL = _with(PARSED) + "\nSELECT line_no, name FROM parsed WHERE name LIKE '%chicken%'"
 
 NAME_BIGRAMS_SQL = _with(PARSED) + "\nSELECT line_no, CAST(pos AS INTEGER) AS pos, gram FROM grams"

@@ -7,8 +7,6 @@ overwrite: an existing folder fails the write and is left untouched.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,26 +33,6 @@ def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -
         return None
 
 
-def write_version(df: DataFrame, table: str) -> None:
-    """Add ``df`` as the newest version of ``table``; the older ones stay until someone removes them.
-
-    The version counts once its number is in the table's list, so a writer
-    that dies before that leaves the table as it was.
-    """
-    spark, name = df.sparkSession, uuid.uuid4().hex
-    last = read_if_written(spark, f"{table}/versions", "number bigint, name string")
-    number = 1 if last is None else (last.agg(F.max("number")).first()[0] or 0) + 1
-    df.write.parquet(f"{table}/{name}")
-    spark.createDataFrame([(number, name)], "number bigint, name string").coalesce(1).write.mode("append").parquet(f"{table}/versions")
-
-
-def read_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version written by :func:`write_version`, or None when there is none."""
-    versions = read_if_written(spark, f"{table}/versions", "number bigint, name string")
-    newest = None if versions is None else versions.orderBy(F.desc("number"), "name").first()
-    return None if newest is None else spark.read.parquet(f"{table}/{newest['name']}")
-
-
 def pair_lines(counts: DataFrame, key: str = "word", value: str = "n") -> DataFrame:
     """``(key, value)`` rows as ``'(key,value)'`` text lines."""
     return counts.select(

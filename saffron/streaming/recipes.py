@@ -4,11 +4,10 @@ Both jobs read the recipe line table as a file stream and keep their
 progress in a checkpoint folder, so a stopped job resumes where it left off
 with no line lost or applied twice.
 
-Ingest writes, per micro-batch, the batch's latest version of each id and
-its quarantined lines into folders named by batch id.  A replayed batch
-overwrites exactly its own folders, and the table is the latest version of
-each id over all batches — a maximum, so batch order and replays do not
-matter.  Search appends matching rows with the file sink, whose commit log
+Ingest merges each micro-batch into a keyed table, which keeps the latest
+version of each id: a maximum, so batch order and replays do not matter.
+Quarantined lines go to a folder named by batch id, which a replayed batch
+overwrites.  Search appends matching rows with the file sink, whose commit log
 makes each row appear once.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saffron.session import fresh_output
 from saffron.sources import recipes as src
+from saffron.sources.keyed_table import merge_keyed, read_keyed
 from saffron.sources.sinks import read_if_written
 from saffron.streaming.files import read_stream, start, table_files
 
@@ -35,7 +35,7 @@ def _batch_writer(out: str):
             clean = src.normalize_recipes(
                 classified.filter(F.col("outcome") == src.PARSED).select("line_no", "record.*")
             ).select(*TABLE_COLUMNS)
-            src.latest_by_id(clean).write.mode("overwrite").parquet(f"{out}/versions/batch_id={batch_id}")
+            merge_keyed(clean, f"{out}/recipes", "id", src.latest_by_id)
         finally:
             classified.unpersist()
 
@@ -60,9 +60,8 @@ def run_recipe_ingest(spark: SparkSession, source: str, out: str, files: str = "
 
 def recipe_table(spark: SparkSession, out: str) -> DataFrame:
     """The id-keyed recipe table kept by :func:`run_recipe_ingest`: ``(id, name, ts, source, line_no)``."""
-    schema = "id string, name string, ts timestamp, source string, line_no bigint"
-    versions = read_if_written(spark, f"{out}/versions", schema)
-    return spark.createDataFrame([], schema) if versions is None else src.latest_by_id(versions.select(*TABLE_COLUMNS))
+    table = read_keyed(spark, f"{out}/recipes", src.latest_by_id)
+    return spark.createDataFrame([], "id string, name string, ts timestamp, source string, line_no bigint") if table is None else table
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
