@@ -132,3 +132,19 @@ def test_licence_texts_inside_longer_documents_are_found(spark):
              f"{other} licensed under the Apache License, Version 1.1 {other}"]
     rows = {(r.doc_id, r.license): (r.dice, r.passages) for r in licenses.license_matches(_documents(spark, texts)).collect()}
     assert rows == {(i, name): (1, 1) for i, name in enumerate(wrapped)} | {(3, "MIT"): (1, 2), (3, "ISC"): (1, 1)}
+
+
+def test_every_notice_gets_its_own_licence(spark):
+    texts = [f"{before}{t}{after}" for _, t in licenses.TEMPLATES for before, after in (("", ""), ("Some words first. ", " And some after."), ("word " * 200, " word" * 200))]
+    names = [name for name, _ in licenses.TEMPLATES for _ in range(3)]
+    found = {}
+    for r in licenses.license_matches(_documents(spark, texts)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found == {i: {name} for i, name in enumerate(names)}
+
+
+def test_denied_licences_are_not_named(spark):
+    texts = ["Not licensed under the MIT License.", "This work is not licensed under the GNU General Public License, version 3.",
+             "This is not released under the MIT License.", "It is not long. Released under the MIT License."]
+    rows = licenses.license_matches(_documents(spark, texts)).collect()
+    assert {r.doc_id: r.license for r in rows} == {3: "MIT"}
