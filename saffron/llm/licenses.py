@@ -56,6 +56,7 @@ for _terms, _title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"
                   (f"CC-{_terms}", f"This work is licensed under a Creative Commons {_title} 4.0 International License.")]
 #: Words that tell licences with otherwise like notices apart, and a notice from its denial.
 TELLING = ["affero", "alike", "lesser", "nc", "nd", "noderivatives", "noderivs", "non", "noncommercial", "not", "sa", "sharealike"]
+COMMON = {"all", "and", "any", "as", "by", "for", "in", "is", "it", "of", "or", "the", "this", "to", "with"}
 LEAST_DICE = 0.8
 
 
@@ -71,9 +72,9 @@ def telling_words(text: str) -> Column:
 
 
 def anchor_words(bigrams: list[str], needed: int) -> list[str]:
-    """The longest words of a template that together touch ``needed`` of its bigrams."""
+    """The longest words of a template that together touch ``needed`` of its bigrams; very common words come last."""
     chosen: list[str] = []
-    for word in sorted({w for g in bigrams for w in g.split()}, key=lambda w: (-len(w), w)):
+    for word in sorted({w for g in bigrams for w in g.split()}, key=lambda w: (w in COMMON, -len(w), w)):
         chosen.append(word)
         if sum(not set(chosen).isdisjoint(g.split()) for g in bigrams) >= needed:
             break
