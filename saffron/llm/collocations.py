@@ -35,6 +35,7 @@ WORD_BREAKS = b" \t"
 #: Edges are dealt out in 2^16 slots by a hash; several slots, or a part of one, make a task's share.
 SLOT_BITS = 16
 SHARE_WINDOWS = 500_000
+RANKED_PARTS = 64
 
 
 class Windows:
@@ -277,7 +278,9 @@ def collocations(documents: DataFrame, top: int = 2000, least: int = 30, covered
     score = F.expr("(cast(2000000 as decimal(7)) * cast(a as decimal(19))) div (cast(l as decimal(19)) + cast(r as decimal(19)))")
     best = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # the best of each of many parts first, so that no task ranks all phrases of a language
+    place = lambda *within: F.row_number().over(Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    few = best.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).withColumn("rank", place("part")).filter(F.col("rank") <= top)
+    ranked = few.withColumn("rank", place()).filter(F.col("rank") <= top)
     sizes = counts.filter("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
