@@ -56,16 +56,16 @@ def canonical_plays(spark: SparkSession, root: str) -> DataFrame:
 def ingest_play_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate and clean the three inputs and write ``plays``, ``artist_names`` and ``aliases`` under ``out``.
 
-    The play log is checked in one scan before anything is written, so a
-    malformed line fails the job with no table written.  Each table replaces
+    The play log is parsed once, into a staging folder: a malformed line fails
+    the job there, with no table written.  Each table replaces
     the earlier run's, so reruns never duplicate rows.  Returns
     ``(table_name, row_count)`` of the written tables; the counts are
     observed while each table is written, not read back.
     """
     out = out or fresh_output(spark, "play_data")
-    src.parse_plays(read_table(spark, root, "play_lines")).agg(F.count(F.lit(1))).collect()
+    checked = materialize(canonical_plays(spark, root), "checked_plays")
     counts = []
-    for name, df in (("plays", canonical_plays(spark, root)), ("artist_names", artist_names(spark, root)),
+    for name, df in (("plays", checked), ("artist_names", artist_names(spark, root)),
                      ("aliases", alias_table(spark, root))):
         seen = Observation(f"{name}_rows")
         write_table(df.observe(seen, F.count(F.lit(1)).alias("n")), f"{out}/{name}")

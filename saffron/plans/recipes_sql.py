@@ -86,3 +86,7 @@ NAME_BIGRAMS_SQL = _with(PARSED) + "\nSELECT line_no, CAST(pos AS INTEGER) AS po
 
 NAME_BIGRAM_BUCKETS_SQL = _with(PARSED) + "\nSELECT line_no, " + string_bucket_sql("gram", 1000) + \
     " AS bucket, CAST(count(*) AS INTEGER) AS n FROM grams GROUP BY ALL"
+
+INDEXED_NAME_SEARCHES_SQL = _with(PARSED) + """
+SELECT search, line_no, name FROM parsed, (SELECT unnest(['chicken', 'Chick', 'ñ', 'n P', 'no such dish']) AS search)
+WHERE contains(name, search)"""

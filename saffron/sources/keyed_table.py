@@ -12,6 +12,9 @@ merge that touches it; the new entry names the sets it stands for.  Should two
 merges rewrite the same bucket, both results count, and reducing them gives the
 same rows.  Replaced files stay, as readers may still use them; a retention job
 can remove those that the list has replaced.
+
+Files are sorted by key.  Looking up a few keys reads only their buckets, and in
+these only the parts whose statistics may hold them.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from saffron.sources.sinks import read_if_written
 
@@ -64,11 +68,27 @@ def read_keyed(spark: SparkSession, table: str, reduce: Reduce) -> DataFrame | N
     return rows if len({e["bucket"] for e in entries}) == len(entries) else reduce(rows)
 
 
+def read_keys(spark: SparkSession, table: str, key: str, values: Collection, reduce: Reduce) -> DataFrame | None:
+    """The table's rows whose ``key`` is one of ``values``, or None when nothing was merged yet."""
+    entries = _listed(spark, table)
+    if not entries:
+        return None
+    kind = _sets(spark, table, entries[:1]).schema[key].dataType
+    wanted = spark.createDataFrame([(v,) for v in values], StructType([StructField(key, kind)]))
+    hit = {r[0] for r in wanted.select(_bucket(key, entries[0]["buckets"])).distinct().collect()}
+    return reduce(_sets(spark, table, [e for e in entries if e["bucket"] in hit] or entries[:1]).filter(F.col(key).isin(*values)))
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _write_set(rows: DataFrame, table: str, key: str, buckets: int) -> tuple[str, list[int]]:
     """Write ``rows`` in buckets as one set of files; returns its name and the buckets it has."""
     name = uuid.uuid4().hex
-    tagged = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    tagged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{table}/rows/{name}")
+    # adaptive execution deals a large bucket to several tasks
+    tagged = rows.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", F.col("_bucket"))
+    tagged.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(f"{table}/rows/{name}")
     files = rows.sparkSession.read.schema(rows.schema).parquet(f"{table}/rows/{name}").inputFiles()
     return name, sorted({int(re.search(r"/_bucket=(\d+)/", file)[1]) for file in files})
 

@@ -34,7 +34,7 @@ def _norm(v):
         return bool(v)
     if isinstance(v, int | np.integer):
         return int(v)
-    if isinstance(v, pd.Timestamp | dt.datetime):
+    if isinstance(v, pd.Timestamp | dt.date):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
