@@ -7,6 +7,7 @@ benchmark's seeds where they are read; only windows that pass are joined with
 the benchmark.  Seeds only find how a document and an item are aligned: the
 words themselves are then compared along the whole item, and the overlap is the
 stretch with the most equal words among those with a large enough share of them.
+Items shorter than a window have one seed, a hash of all their words.
 """
 
 from __future__ import annotations
@@ -23,28 +24,39 @@ from saffron.session import materialize
 
 MASKS = ["1110110101", "1101011011", "1011101101"]
 SPAN = 10
-OFFSETS = [[i for i, c in enumerate(mask) if c == "1"] for mask in MASKS]
+#: Word positions that each kind of seed looks at: the masks, then all of 0, 1, ... nine words.
+OFFSETS = [[i for i, c in enumerate(mask) if c == "1"] for mask in MASKS] + [list(range(words)) for words in range(SPAN)]
 SEED = "array<struct<seed bigint, mask int, position int>>"
 
 
-def _seeds(texts: pa.Array, passes=None) -> list:
-    """For each text the seeds of all its windows, or of those whose hash ``passes``."""
+def _seeds(texts: pa.Array, lengths: list[int], passes=None) -> list:
+    """For each text the seeds of all its windows, or of those whose hash ``passes``.
+
+    ``lengths`` are the numbers of words that seeds without a mask look at.  When
+    all windows are wanted, these count only where they are the whole text.
+    """
     out: list[list[dict]] = []
     for data, offsets in text_chunks(texts):
         hashes, starts = word_hashes(data, offsets, NON_WORD)
         rows: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-        windows = len(hashes) - SPAN + 1
-        if windows > 0:
-            row = row_of(starts)
-            whole = row[:windows] == row[SPAN - 1 :]
-            for m, positions in enumerate(OFFSETS):
-                sums = np.full(windows, m + 1, np.uint64)
-                for k, p in enumerate(positions):
-                    sums += hashes[p : p + windows] * np.uint64(2 * (k + 3) ** 9 + 1)
-                seeds = mix(sums)
-                found = np.flatnonzero(whole if passes is None else whole & passes(seeds))
-                for i, seed in zip(found.tolist(), seeds[found].view(np.int64).tolist()):
-                    rows[row[i]].append({"seed": seed, "mask": m, "position": int(i - starts[row[i]])})
+        row = row_of(starts)
+        for m in [*range(len(MASKS)), *(len(MASKS) + n for n in lengths)]:
+            span = OFFSETS[m][-1] + 1
+            windows = len(hashes) - span + 1
+            if windows <= 0:
+                continue
+            sums = np.full(windows, m + 1, np.uint64)
+            for k, p in enumerate(OFFSETS[m]):
+                sums += hashes[p : p + windows] * np.uint64(2 * (k + 3) ** 9 + 1)
+            seeds = mix(sums)
+            wanted = row[:windows] == row[span - 1 :]
+            if passes is not None:
+                wanted &= passes(seeds)
+            elif m >= len(MASKS):
+                wanted &= np.diff(starts)[row[:windows]] == span
+            found = np.flatnonzero(wanted)
+            for i, seed in zip(found.tolist(), seeds[found].view(np.int64).tolist()):
+                rows[row[i]].append({"seed": seed, "mask": m, "position": int(i - starts[row[i]])})
         out += rows
     return [out]
 
@@ -81,19 +93,23 @@ def best_stretch(equal: np.ndarray, least_words: int, least_share: float) -> tup
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
-                       text: str = "text", least_words: int = 10, least_share: float = 0.6) -> DataFrame:
+                       text: str = "text", least_words: int = 10, least_share: float = 0.6, shortest_item: int = 5) -> DataFrame:
     """Document and benchmark item pairs that share a passage, with its place in the document.
 
     An overlap is a stretch of aligned words of which at least ``least_words``,
     and ``least_share`` of the stretch, are equal (case and punctuation aside).
-    Null texts and texts under ten words have none.  Items with the same text
-    are reported once, under the smallest key.  Each pair has one row: its
-    longest overlap, the earliest on ties.
+    Items of fewer than ten words are found where they are quoted whole.  Those
+    under ``shortest_item`` words are left out, as ordinary texts hold them by
+    chance.  Null texts have no overlap.  Each pair has one row: its longest
+    overlap, the earliest on ties.  Items with the same text all have their pairs.
     """
-    items = benchmark.filter(F.col(text).isNotNull()).groupBy(text).agg(F.min(item).alias(item))
-    seeds = append_columns(items, [text], _seeds, f"seeds {SEED}", [item]).select(item, F.inline("seeds")).persist()
+    named = benchmark.filter(F.col(text).isNotNull()).select(item, text).distinct()
+    items = named.groupBy(text).agg(F.min(item).alias(item))
+    short = list(range(max(shortest_item, 1), SPAN))
+    seeds = append_columns(items, [text], lambda texts: _seeds(texts, short), f"seeds {SEED}", [item]).select(item, F.inline("seeds")).persist()
+    lengths = sorted(r["mask"] - len(MASKS) for r in seeds.filter(F.col("mask") >= len(MASKS)).select("mask").distinct().collect())
     bitmap = documents.sparkSession.sparkContext.broadcast(key_bitmap(seeds, "seed"))
-    hits = (append_columns(documents, [text], lambda texts: _seeds(texts, lambda s: may_hold(bitmap.value, s)), f"seeds {SEED}", [key])
+    hits = (append_columns(documents, [text], lambda texts: _seeds(texts, lengths, lambda s: may_hold(bitmap.value, s)), f"seeds {SEED}", [key])
             .select(key, F.inline("seeds")))
     aligned = materialize(hits.join(seeds.withColumnRenamed("position", "at"), ["seed", "mask"])
                           .select(key, item, (F.col("position") - F.col("at")).alias("shift")).distinct(), "benchmark-alignments")
@@ -107,9 +123,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     def compare(shifts: pa.Array, parts: pa.Array, wholes: pa.Array) -> list:
         out = []
         for shift, part, whole in zip(shifts.to_pylist(), parts, wholes):
+            least = min(least_words, len(whole.values))
             part, whole = np.asarray(part.values), np.asarray(whole.values)[max(-shift, 0) :]
             n = min(len(part), len(whole))
-            found = best_stretch(np.flatnonzero(part[:n] == whole[:n]), least_words, least_share)
+            found = best_stretch(np.flatnonzero(part[:n] == whole[:n]), least, least_share)
             start = max(shift, 0)
             out.append(found and {"equal_words": found[2], "first": -(start + found[0]), "end_word": start + found[1]})
         return [out]
@@ -117,9 +134,11 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     # only the part of a document that lies along the item goes on from the joins
     along = (aligned.join(item_words, F.col(item).eqNullSafe(F.col("__item"))).join(words, F.col(key).eqNullSafe(F.col("__key")))
              .select(key, item, "shift", "item_words", F.slice("words", (F.greatest("shift", F.lit(0)) + 1).cast("int"), F.size("item_words")).alias("part")))
+    twins = items.withColumnRenamed(item, "__first").join(named, text).select("__first", F.col(item).alias("__twin"))
     return (append_columns(along, ["shift", "part", "item_words"], compare, "best struct<equal_words int, first int, end_word int>", [key, item])
             .filter("best is not null").groupBy(key, item).agg(F.max("best").alias("best"))
-            .select(key, item, (-F.col("best.first")).alias("start_word"), "best.end_word", "best.equal_words"))
+            .join(twins, F.col(item).eqNullSafe(F.col("__first")))
+            .select(key, F.col("__twin").alias(item), (-F.col("best.first")).alias("start_word"), "best.end_word", "best.equal_words"))
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -24,16 +24,15 @@ class BoxTree:
     """A KD-tree over the rows of an integer matrix."""
 
     def __init__(self, points: np.ndarray, ids: np.ndarray):
-        largest = float(np.abs(points).max(initial=0))
-        self.exact = largest * largest * points.shape[1] < 2**52  # then floating point sums are exact, and faster
-        self.points, self.ids = points.astype(np.float64 if self.exact else np.int64), ids
+        self.largest = float(np.abs(points).max(initial=0))
+        self.points, self.ids = points.astype(np.float64 if self.largest < 2**52 else np.int64), ids
         self.nodes: list[tuple[int, int, int, int]] = []  # first row, last row, left child, right child (0: leaf)
         self.low: list[np.ndarray] = []
         self.high: list[np.ndarray] = []
         self.order = np.arange(len(ids))
         self._grow(0, len(ids))
         self.points, self.ids = self.points[self.order], ids[self.order]
-        self.low, self.high = np.array(self.low), np.array(self.high)
+        self.low, self.high = np.array(self.low, np.float64), np.array(self.high, np.float64)
 
     def _grow(self, first: int, last: int) -> int:
         node, rows = len(self.nodes), self.points[self.order[first:last]]
@@ -50,9 +49,12 @@ class BoxTree:
 
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
         """The k best ``(-score, id)`` other than ``own``; equal scores go to smaller ids."""
-        query = query.astype(self.points.dtype)
-        positive, negative = np.maximum(query, 0), np.minimum(query, 0)
-        bound = lambda node: -(self.high[node] @ positive + self.low[node] @ negative)
+        size = self.largest * float(np.abs(query).max(initial=0)) * len(query)
+        kind = np.float64 if size < 2**52 else np.int64  # floating point sums are exact up to here, and faster
+        slack = 0.0 if kind is np.float64 else size * 2.0**-48  # more than the rounding of a bound
+        positive, negative = np.maximum(query, 0).astype(np.float64), np.minimum(query, 0).astype(np.float64)
+        bound = lambda node: -(self.high[node] @ positive + self.low[node] @ negative) - slack
+        query = query.astype(kind)
         best: list[tuple[int, int]] = []
         boxes = [(bound(0), 0)]
         while boxes:
@@ -64,8 +66,10 @@ class BoxTree:
                 heapq.heappush(boxes, (bound(left), left))
                 heapq.heappush(boxes, (bound(right), right))
                 continue
-            scores, ids = -(self.points[first:last] @ query), self.ids[first:last]
+            scores, ids = -(self.points[first:last].astype(kind, copy=False) @ query), self.ids[first:last]
             some = ids != own
+            if slack and (np.abs(self.points[first:last][some].astype(np.float64) @ query.astype(np.float64)) > 2.0**62).any():
+                raise OverflowError(f"an inner product with row {own} may pass 64 bits")
             if len(best) == k:
                 some &= scores <= best[-1][0]
             some = np.flatnonzero(some)
@@ -84,7 +88,8 @@ def best_inner_products(vectors: DataFrame, queries: Column, k: int, key: str =
 
     ``vector`` is an array of integers.  Rows with a null key or vector, or a
     null component, take no part; vectors are compared with those of the same
-    length.  Equal scores are ranked by smaller key.  Queries meet every shard
+    length.  Equal scores are ranked by smaller key.  An inner product beyond
+    2^62 is an error.  Queries meet every shard
     in blocks, so a task holds one shard and one block, whatever the input.
     """
     usable = vectors.filter(F.col(key).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull())).select(

@@ -71,7 +71,7 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     texts = [" ".join(_passage(rng, 40)) + " " + items[0].upper() + "!", "Start, " + ", ".join(leak), " ".join(_passage(rng, 300)), None, "", items[1][:20]]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, items[0]), (10, None), (11, "short one")], "item_id bigint, text string")
     rows = {(r.doc_id, r.item_id): r for r in decontaminate.benchmark_overlaps(_documents(spark, texts), benchmark).collect()}
-    assert set(rows) == {(0, 0), (1, 2)}
+    assert set(rows) == {(0, 0), (0, 9), (1, 2)}
     assert (rows[0, 0].start_word, rows[0, 0].end_word, rows[0, 0].equal_words) == (40, 70, 30)
     assert rows[1, 2].equal_words >= 25
     kept = decontaminate.without_benchmark_passages(_documents(spark, texts), benchmark)
@@ -159,3 +159,40 @@ def test_best_inner_products_equal_brute_force(spark, monkeypatch):
         want += [(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(order)]
     assert got == want
     assert vector_search.best_inner_products(vectors.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_short_benchmark_items_are_found_where_they_are_quoted_whole(spark):
+    rng = random.Random(9)
+    own = [" ".join(_passage(rng, 30)) for _ in range(4)]
+    items = ["Why do red foxes sleep at noon?", "five words are just enough", "four are too few", "Why do red foxes sleep at noon?"]
+    texts = [f"{own[0]} why do red foxes sleep at noon {own[1]}", f"{own[1]} why do red foxes rest at noon", f"{own[2]} four are too few {own[3]}",
+             "Five words are just enough.", "five words are just", None, ""]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = decontaminate.benchmark_overlaps(_documents(spark, texts), benchmark).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 0, 30, 37, 7), (0, 3, 30, 37, 7), (3, 1, 0, 5, 5)]
+
+
+def test_benchmark_items_with_equal_texts_are_all_reported(spark):
+    rng = random.Random(10)
+    passage = " ".join(_passage(rng, 40))
+    benchmark = spark.createDataFrame([(4, passage), (2, passage), (4, passage), (7, None)], "item_id bigint, text string")
+    rows = decontaminate.benchmark_overlaps(_documents(spark, ["x " + passage, "y"]), benchmark).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 2, 1, 41, 40), (0, 4, 1, 41, 40)]
+
+
+def test_short_texts_that_repeat_are_cut(spark):
+    texts = ["Two short ones. They say little.", "One sentence only.", "Two short ones. They say little.", "One sentence only.",
+             "Two short ones. They say more.", "two short ones. they say little.", "", None]
+    cut = {r.doc_id: r.text for r in sentence_dedup.without_repeated_passages(_documents(spark, texts)).collect()}
+    assert cut == {i: "" if i in (2, 5) else t for i, t in enumerate(texts)}
+    longer = ["One two three. Four five six. Seven eight nine.", "Ten eleven. One two three. Four five six."]
+    cut = {r.doc_id: r.text for r in sentence_dedup.without_repeated_passages(_documents(spark, longer), run_words=6).collect()}
+    assert cut == {0: longer[0], 1: "Ten eleven. "}
+
+
+def test_very_large_components_are_searched_exactly(spark):
+    rows = [(0, [2**46 + 1, 3]), (1, [1025, 7]), (2, [1025, 6]), (3, [1024, 2**20]), (4, [-5, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    found = vector_search.best_inner_products(vectors, F.col("vec_id") == 0, 3).orderBy("rank").collect()
+    scores = sorted(((-sum(a * b for a, b in zip(rows[0][1], v)), i) for i, v in rows[1:]))[:3]
+    assert [(-r.score, r.vec_id) for r in found] == scores
