@@ -14,11 +14,13 @@ import argparse
 import inspect
 import sys
 
-from saffron.plans import corpus, cover, cover_anomalies, mail, music, recipes, timed_music
+from saffron.plans import charts, corpus, cover, cover_anomalies, daily_music, mail, music, recipe_search, recipes, stored_plays, timed_music
 from saffron.streaming import mail as mail_stream
+from saffron.streaming import plays as play_stream
 from saffron.streaming import recipes as recipe_stream
 
-MODULES = [music, timed_music, cover, cover_anomalies, recipes, recipe_stream, mail, mail_stream, corpus]
+MODULES = [music, timed_music, daily_music, charts, stored_plays, play_stream, cover, cover_anomalies, recipes, recipe_search, recipe_stream,
+           mail, mail_stream, corpus]
 
 
 def jobs() -> dict[str, object]:
