@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from saffron.models import recommend as rec
 from saffron.models.tuning import run_trials
 from saffron.operators import ranking, relational, sampling, stats
+from saffron.operators.sessions import session_artists
 from saffron.session import fresh_output, materialize
 from saffron.sources import plays as src
 from saffron.sources.sinks import read_written, write_table
@@ -90,12 +91,9 @@ def plays_per_day(spark: SparkSession, root: str) -> DataFrame:
 def listening_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's plays grouped into sessions: a record joins when it comes at most the gap after the one before."""
     plays = relational.canonicalize_ids(timed_plays(spark, root), alias_table(spark, root))
-    played = F.timestamp_millis("played_ms")
-    session = F.session_window("played", f"{gap_minutes} minutes")  # a record at exactly the gap still joins
-    return (plays.withColumn("played", played).groupBy("user_id", session)
-            .agg(F.min("played").alias("started_at"), F.max("played").alias("ended_at"), F.count("*").alias("records"),
-                 F.sum(F.col("play_count").cast("bigint")).alias("plays"), F.size(F.collect_set("artist_id")).cast("bigint").alias("artists"))
-            .drop("session_window"))
+    return (session_artists(plays, gap_minutes).groupBy("user_id", "session")
+            .agg(F.max("last_ms").alias("last_ms"), F.sum("records").alias("records"), F.sum("plays").alias("plays"), F.count("*").alias("artists"))
+            .select("user_id", F.timestamp_millis("session").alias("started_at"), F.timestamp_millis("last_ms").alias("ended_at"), "records", "plays", "artists"))
 
 
 # ---------------------------------------------------------------- profiles and lookups
