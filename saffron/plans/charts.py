@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saffron.functions.time import utc_day
+from saffron.operators.sessions import session_artists
 from saffron.plans.music import artist_names
 from saffron.plans.timed_music import canonical_timed_plays
 from saffron.session import materialize
@@ -43,16 +44,14 @@ def artists_heard_together(spark: SparkSession, root: str, min_share: Fraction =
     others are dropped before pairs are made, so even the longest session
     has at most the pairs of a few common artists.
     """
-    session = F.session_window(F.timestamp_millis("played_ms"), f"{gap_minutes} minutes")
-    heard = materialize(canonical_timed_plays(spark, root).groupBy("user_id", session).agg(F.collect_set("artist_id").alias("artists"))
-                        .select("user_id", F.col("session_window.start").alias("started"), "artists"), "session_artists")
-    sessions = heard.count()
+    held = materialize(session_artists(canonical_timed_plays(spark, root), gap_minutes)
+                       .select("user_id", "session", F.col("artist_id").alias("artist")), "session_artists")
+    sessions = held.select("user_id", "session").distinct().count()
     enough = F.col("sessions") * min_share.denominator >= min_share.numerator * sessions
-    held = heard.select("user_id", "started", F.explode("artists").alias("artist"))
     common = materialize(held.groupBy("artist").agg(F.count("*").alias("sessions")).filter(enough), "common_artists")
     held = held.join(common.select("artist"), "artist", "left_semi")
     first, second = (held.withColumnRenamed("artist", f"artist_{side}") for side in "ab")
-    pairs = (first.join(second, ["user_id", "started"]).filter("artist_a < artist_b")
+    pairs = (first.join(second, ["user_id", "session"]).filter("artist_a < artist_b")
              .groupBy("artist_a", "artist_b").agg(F.count("*").alias("sessions")).filter(enough))
     for side in "ab":
         pairs = pairs.join(common.select(F.col("artist").alias(f"artist_{side}"), F.col("sessions").alias(f"n_{side}")), f"artist_{side}")
