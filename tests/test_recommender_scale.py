@@ -1,9 +1,44 @@
 """The recommender jobs keep their disk use, task sizes and scans of the log in bounds."""
 
+import gc
+import time
 
 import numpy as np
 
+from saffron.models import recommend as rec
 from saffron.models.close_items import closest_items
+from saffron.session import prompt_cleaning
+
+
+def _files(spark):
+    return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+
+def test_unneeded_shuffle_files_go_during_a_job(spark):
+    gc.collect()
+    spark._jvm.System.gc()
+    time.sleep(2)
+    before = _files(spark)
+    spark.sparkContext.parallelize(range(100), 10).map(lambda x: (x, x)).groupByKey(10).count()
+    gc.collect()
+    assert _files(spark) > before
+    with prompt_cleaning(spark, 0.2):
+        for _ in range(100):
+            if _files(spark) <= before:
+                break
+            time.sleep(0.2)
+    assert _files(spark) <= before
+
+
+def test_fit_is_checkpointed_often_and_its_blocks_grow(spark, monkeypatch):
+    made = []
+    learner = rec._learner
+    monkeypatch.setattr(rec, "_learner", lambda *settings: made.append(learner(*settings)) or made[-1])
+    plays = spark.range(120).selectExpr("cast(id % 12 AS int) user_id", "cast(id % 7 AS int) artist_id", "1 play_count")
+    rec.fit_implicit_als(plays, rank=2, max_iter=1)
+    monkeypatch.setattr(rec, "BLOCK_COUNTS", 10)
+    rec.fit_implicit_als(plays, rank=2, max_iter=1)
+    assert [(als.getNumUserBlocks(), als.getNumItemBlocks(), als.getCheckpointInterval()) for als in made] == [(10, 10, 1), (12, 12, 1)]
 
 
 def test_closest_items_equal_all_comparisons(spark):
