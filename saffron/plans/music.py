@@ -249,25 +249,32 @@ def split_plays(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Dat
     return sampling.split_dataset(canonical_plays(spark, root), HOLDOUT_WEIGHTS, HOLDOUT, seed)
 
 
-def _evaluation_pairs(spark: SparkSession, root: str, seed: int) -> DataFrame:
-    """Per played (user, artist) pair: training plays and held-out rows, from one scan of the log.
+def _evaluation_pairs(spark: SparkSession, root: str, seeds: tuple[int, ...]) -> list[DataFrame]:
+    """For each seed's split, training plays and held-out rows per played (user, artist) pair, from one scan of the log.
 
     The pair table is written to the shared checkpoint folder: training totals,
     held-out positives and the catalogue all derive from it, across several
     jobs, without parsing the raw log again.
     """
-    split = split_plays(spark, root, seed)
-    is_train = F.col("split") == "train"
-    pairs = split.groupBy("user_id", "artist_id").agg(
-        F.sum(F.when(is_train, F.col("play_count").cast("long")).otherwise(F.lit(0))).alias("_train_plays"),
-        F.count_if(~is_train).alias("_held_rows"),
-    )
-    return materialize(pairs, "evaluation_pairs")
+    split = canonical_plays(spark, root)
+    sums = []
+    for i, seed in enumerate(seeds):
+        split = sampling.split_dataset(split, HOLDOUT_WEIGHTS, HOLDOUT, seed, out=f"_split{i}")
+        is_train = F.col(f"_split{i}") == "train"
+        sums += [F.sum(F.when(is_train, F.col("play_count").cast("long")).otherwise(F.lit(0))).alias(f"_train{i}"),
+                 F.count_if(~is_train).alias(f"_held{i}")]
+    pairs = materialize(split.groupBy("user_id", "artist_id").agg(*sums), "evaluation_pairs")
+    return [pairs.select("user_id", "artist_id", F.col(f"_train{i}").alias("_train_plays"), F.col(f"_held{i}").alias("_held_rows"))
+            for i in range(len(seeds))]
 
 
 def _evaluation_inputs(spark: SparkSession, root: str, seed: int):
     """Positives (distinct held-out pairs), sampled negatives and the popularity scorer of one split."""
-    pairs = _evaluation_pairs(spark, root, seed)
+    (pairs,) = _evaluation_pairs(spark, root, (seed,))
+    return _inputs_from_pairs(pairs, seed)
+
+
+def _inputs_from_pairs(pairs: DataFrame, seed: int):
     positives = pairs.filter(F.col("_held_rows") > 0).select("user_id", "artist_id")
     catalogue = pairs.select("artist_id").distinct()
     negatives = sampling.sample_negatives(positives, catalogue, seed)
@@ -300,7 +307,10 @@ def popularity_auc(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
 
 def popularity_auc_by_seed(spark: SparkSession, root: str, seeds: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """The popularity baseline's AUC for several seeds, to show how far it varies by split."""
-    rows = [popularity_auc(spark, root, seed).select(F.lit(seed).cast("bigint").alias("seed"), "auc", "users") for seed in seeds]
+    rows = []
+    for seed, pairs in zip(seeds, _evaluation_pairs(spark, root, tuple(seeds))):
+        auc = ranking.scored_auc(*_inputs_from_pairs(pairs, seed))
+        rows.append(auc.select(F.lit(seed).cast("bigint").alias("seed"), "auc", "users"))
     return functools.reduce(DataFrame.unionByName, rows)
 
 

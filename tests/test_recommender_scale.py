@@ -7,6 +7,7 @@ import numpy as np
 
 from saffron.models import recommend as rec
 from saffron.models.close_items import closest_items
+from saffron.plans import music
 from saffron.session import prompt_cleaning
 
 
@@ -62,3 +63,12 @@ def test_items_are_sent_once_for_each_large_block(spark):
     items = spark.range(9000).selectExpr("cast(id AS int) id", "array(float(id), 1f) features")
     plan = closest_items(items, 3, 131_072)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate") == 1 and "Union" not in plan
+
+
+def test_several_seeds_share_one_scan(spark, small_root, monkeypatch):
+    scans = []
+    parse = music.canonical_plays
+    monkeypatch.setattr(music, "canonical_plays", lambda *where: scans.append(where) or parse(*where))
+    together = {row["seed"]: (row["auc"], row["users"]) for row in music.popularity_auc_by_seed(spark, small_root, (1, 2)).collect()}
+    assert len(scans) == 1
+    assert together == {seed: tuple(music.popularity_auc(spark, small_root, seed).first()) for seed in (1, 2)}
